@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise.functions.calendar import weekday_number
-from dockwise.functions.strict import nonzero_count
 from dockwise.functions.timeparse import parse_wallclock
 from dockwise.session import fresh_path
 from dockwise.sources import tables
@@ -128,14 +127,14 @@ def dedupe_trip_extracts(extracts: DataFrame) -> DataFrame:
     return extracts.dropDuplicates(["trip_oid"]).select(*RAW_COLUMNS)
 
 
-def station_traffic(trips: DataFrame) -> DataFrame:
-    """Departures and arrivals per station and user type, with totals.
+def station_event_counts(trips: DataFrame) -> DataFrame:
+    """Raw departure and arrival counts per station for user types 1, 2 and 3.
 
-    Each trip becomes two station events (its departure and its arrival),
-    and one aggregation counts all six series; a round trip counts once in
-    each direction.  A station is listed only when it has an annual-member
-    departure; a series with no trips is null, and the totals over annual
-    and occasional users are null when a part is.
+    Each trip becomes two station events (its departure and its arrival) and
+    one aggregation counts all six series, so the trips are scanned once and
+    partial counts are combined in every task before the shuffle; a round
+    trip counts once in each direction.  Counts here may be 0; the streaming
+    job keeps these as its state.
     """
     ends = trips.where(F.col("user_type").isin(1, 2, 3)).select(
         F.inline(
@@ -146,14 +145,33 @@ def station_traffic(trips: DataFrame) -> DataFrame:
         )
     )
     dep, typ = F.col("departing"), F.col("user_type")
-    counts = ends.groupBy("station_id").agg(
+    return ends.groupBy("station_id").agg(
         *[
-            nonzero_count((dep if d else ~dep) & (typ == k)).alias(f"{'departure' if d else 'arrival'}{k}")
+            F.count_if((dep if d else ~dep) & (typ == k)).alias(f"{'departure' if d else 'arrival'}{k}")
             for k in (1, 2, 3)
             for d in (True, False)
         ]
     )
-    return traffic_totals(counts.where(F.col("departure1").isNotNull()))
+
+
+EVENT_SERIES = ("departure1", "arrival1", "departure2", "arrival2", "departure3", "arrival3")
+
+
+def traffic_from_counts(counts: DataFrame) -> DataFrame:
+    """Station traffic from raw counts: zero counts become null, and only
+    stations with an annual-member departure are listed."""
+    nulled = counts.select("station_id", *[F.nullif(F.col(c), F.lit(0)).alias(c) for c in EVENT_SERIES])
+    return traffic_totals(nulled.where(F.col("departure1").isNotNull()))
+
+
+def station_traffic(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and user type, with totals.
+
+    A station is listed only when it has an annual-member departure; a
+    series with no trips is null, and the totals over annual and occasional
+    users are null when a part is.
+    """
+    return traffic_from_counts(station_event_counts(trips))
 
 
 def traffic_totals(counts: DataFrame) -> DataFrame:
