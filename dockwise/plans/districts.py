@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.operators.spatial import polygon_vertices
-from dockwise.plans.stations import district_rings_lonlat
+from dockwise.plans.stations import DISTRICT_VERTICES_SQL, district_rings_lonlat
 from dockwise.sources import tables
 
 
@@ -26,3 +26,9 @@ def district_outlines(shapes: DataFrame) -> DataFrame:
 
 def run_district_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_outlines(tables.district_shapes(spark, data_dir))
+
+
+DISTRICT_OUTLINES_SQL = (
+    "WITH v AS (" + DISTRICT_VERTICES_SQL + ")\n"
+    "SELECT district_id, district_name, part, ring, is_hole, vertex, longitude, latitude FROM v"
+)

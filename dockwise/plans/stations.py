@@ -290,3 +290,86 @@ WITH flat AS ({INGEST_STATION_SNAPSHOTS_SQL})
 SELECT station_id, address, number, name, total_bases, latitude, longitude
 FROM flat WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flat)
 """
+
+
+def utm_to_lonlat_sql(e: str, n: str, zone: str) -> tuple[str, str]:
+    """The inverse projection of ``functions.projection`` as DuckDB SQL text."""
+    from dockwise.functions import projection as p
+
+    k = p.SCALE_K0 * p._A
+    xi, eta = f"(({n}) / {k!r})", f"((({e}) - {p.FALSE_EASTING_M!r}) / {k!r})"
+    xi_p = xi + "".join(f" - {b!r} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(p._BETA, 1))
+    eta_p = eta + "".join(f" - {b!r} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(p._BETA, 1))
+    chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
+    phi = chi + "".join(f" + {d!r} * sin({2 * j} * {chi})" for j, d in enumerate(p._DELTA, 1))
+    lam = f"radians(({zone}) * 6.0 - 183.0) + atan2(sinh({eta_p}), cos({xi_p}))"
+    return f"degrees({lam})", f"degrees({phi})"
+
+
+_LON_SQL, _LAT_SQL = utm_to_lonlat_sql("xy[1]", "xy[2]", "zone")
+
+DISTRICT_VERTICES_SQL = f"""
+WITH shapes AS (
+  SELECT district_id, district_name,
+         CAST(regexp_extract(crs, '(\\d+)$', 1) AS INTEGER) - 25800 AS zone,
+         CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+              THEN [try_cast(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+              ELSE try_cast(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS parts
+  FROM district_shapes
+), p AS (
+  SELECT district_id, district_name, zone, unnest(parts) AS rings, generate_subscripts(parts, 1) - 1 AS part
+  FROM shapes
+), r AS (
+  SELECT district_id, district_name, zone, part, unnest(rings) AS pts, generate_subscripts(rings, 1) - 1 AS ring
+  FROM p
+), v AS (
+  SELECT district_id, district_name, zone, part, ring, len(pts) AS n,
+         unnest(pts) AS xy, generate_subscripts(pts, 1) - 1 AS vertex
+  FROM r
+)
+SELECT district_id, district_name, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       ring > 0 AS is_hole, CAST(vertex AS INTEGER) AS vertex, n,
+       {_LON_SQL} AS longitude, {_LAT_SQL} AS latitude
+FROM v
+"""
+
+LOCATED_STATIONS_SQL = f"""
+WITH latest AS ({LATEST_STATIONS_SQL}),
+verts AS ({DISTRICT_VERTICES_SQL}),
+edges AS (
+  SELECT a.district_id, a.longitude AS x1, a.latitude AS y1, b.longitude AS x2, b.latitude AS y2
+  FROM verts a JOIN verts b ON a.district_id = b.district_id AND a.part = b.part AND a.ring = b.ring
+   AND b.vertex = (a.vertex + 1) % a.n
+),
+hits AS (
+  SELECT s.station_id, e.district_id FROM latest s JOIN edges e
+    ON (e.y1 > s.latitude) <> (e.y2 > s.latitude)
+   AND s.longitude < e.x1 + (s.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+),
+inside AS (
+  SELECT station_id, min(district_id) AS district_id
+  FROM (SELECT station_id, district_id FROM hits GROUP BY ALL HAVING count(*) % 2 = 1)
+  GROUP BY station_id
+)
+SELECT l.station_id, l.address, l.number, l.name, l.total_bases, l.latitude, l.longitude,
+       d.district_name AS district
+FROM latest l LEFT JOIN inside i USING (station_id)
+LEFT JOIN district_shapes d ON d.district_id = i.district_id
+"""
+
+STATION_PROFILE_SQL = f"""
+WITH traffic AS ({trip_plans.STATION_TRAFFIC_SQL}), located AS ({LOCATED_STATIONS_SQL})
+SELECT t.*, l.address, l.number, l.name, l.total_bases, l.latitude, l.longitude, l.district
+FROM traffic t LEFT JOIN located l USING (station_id)
+"""
+
+IDLE_STATIONS_SQL = f"""
+WITH located AS ({LOCATED_STATIONS_SQL}), profile AS ({STATION_PROFILE_SQL})
+SELECT station_id FROM located EXCEPT SELECT station_id FROM profile
+"""
+
+UNLOCATED_TRAFFIC_STATIONS_SQL = f"""
+WITH traffic AS ({trip_plans.STATION_TRAFFIC_SQL}), located AS ({LOCATED_STATIONS_SQL})
+SELECT station_id, total_attendance FROM traffic
+WHERE station_id NOT IN (SELECT station_id FROM located)
+"""
