@@ -3,9 +3,10 @@
 Both directions use Krüger's series in the third flattening ``n`` to third
 order (Krüger 1912; Karney, "Transverse Mercator with an accuracy of a few
 nanometers", J. Geodesy 2011), which is accurate to about a millimetre within
-the UTM zones.  They are plain column expressions, so they run inside
-whole-stage code generation.  No datum shift is applied: ETRS89 and WGS84
-agree to well under a metre.
+the UTM zones.  The formulas are built as Spark SQL expression text and
+handed to ``F.expr`` in one piece, so a plan with many of them is cheap to
+build and they run inside the JVM.  No datum shift is applied: ETRS89 and
+WGS84 agree to well under a metre.
 """
 
 from __future__ import annotations
@@ -40,12 +41,76 @@ _DELTA = (
     56 * _N**3 / 15,
 )
 _E2N = 2 * math.sqrt(_N) / (1 + _N)
+_KA = SCALE_K0 * _A
 
 
 def central_meridian_deg(zone: int) -> float:
     return zone * 6.0 - 183.0
 
 
+def _north_offset(north: str) -> str:
+    return f"(CASE WHEN {north} THEN 0.0D ELSE {FALSE_NORTHING_SOUTH_M!r}D END)"
+
+
+def inverse_sql(e: str, n: str, zone: str, north: str = "true") -> tuple[str, str]:
+    """(longitude, latitude) SQL text for UTM easting ``e`` and northing ``n``.
+
+    The arguments are SQL expressions; ``zone`` is the zone number and
+    ``north`` a boolean expression for the hemisphere.
+    """
+    xi = f"(({n} - {_north_offset(north)}) / {_KA!r}D)"
+    eta = f"(({e} - {FALSE_EASTING_M!r}D) / {_KA!r}D)"
+    xi_p = xi + "".join(f" - {b!r}D * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
+    eta_p = eta + "".join(f" - {b!r}D * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
+    chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
+    phi = chi + "".join(f" + {d!r}D * sin({2 * j} * {chi})" for j, d in enumerate(_DELTA, 1))
+    lam = f"radians(({zone}) * 6.0D - 183.0D) + atan2(sinh({eta_p}), cos({xi_p}))"
+    return f"degrees({lam})", f"degrees({phi})"
+
+
+def forward_sql(lon: str, lat: str, zone: str, north: str = "true") -> tuple[str, str]:
+    """(easting, northing) SQL text for ``lon`` and ``lat`` in degrees."""
+    phi = f"radians({lat})"
+    dlam = f"(radians({lon}) - radians(({zone}) * 6.0D - 183.0D))"
+    t = f"sinh(atanh(sin({phi})) - {_E2N!r}D * atanh({_E2N!r}D * sin({phi})))"
+    xi_p = f"atan2({t}, cos({dlam}))"
+    eta_p = f"atanh(sin({dlam}) / sqrt(1.0D + {t} * {t}))"
+    xi = xi_p + "".join(f" + {a!r}D * sin({2 * j} * {xi_p}) * cosh({2 * j} * {eta_p})" for j, a in enumerate(_ALPHA, 1))
+    eta = eta_p + "".join(f" + {a!r}D * cos({2 * j} * {xi_p}) * sinh({2 * j} * {eta_p})" for j, a in enumerate(_ALPHA, 1))
+    easting = f"({FALSE_EASTING_M!r}D + {_KA!r}D * ({eta}))"
+    northing = f"({_north_offset(north)} + {_KA!r}D * ({xi}))"
+    return easting, northing
+
+
+def utm_to_lonlat(easting: str, northing: str, zone: int | str, north: bool | str = True) -> tuple[Column, Column]:
+    """Inverse projection of two columns (named by SQL text), as columns."""
+    lon, lat = inverse_sql(easting, northing, str(zone), str(north).lower())
+    return F.expr(lon), F.expr(lat)
+
+
+def lonlat_to_utm(lon: str, lat: str, zone: int | str, north: bool | str = True) -> tuple[Column, Column]:
+    """Forward projection of two columns (named by SQL text), as columns."""
+    e, n = forward_sql(lon, lat, str(zone), str(north).lower())
+    return F.expr(e), F.expr(n)
+
+
+def utm_points_to_lonlat(points: str, zone: str, north: str) -> Column:
+    """Inverse projection of an array column of ``[easting, northing]`` points.
+
+    Applied in two element-wise stages, so the series' intermediate values
+    are computed once per point.
+    """
+    xi = f"((p[1] - {_north_offset(north)}) / {_KA!r}D)"
+    eta = f"((p[0] - {FALSE_EASTING_M!r}D) / {_KA!r}D)"
+    xi_p = xi + "".join(f" - {b!r}D * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
+    eta_p = eta + "".join(f" - {b!r}D * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
+    stage1 = f"transform({points}, p -> named_struct('xi_p', {xi_p}, 'eta_p', {eta_p}))"
+    chi = "asin(sin(q.xi_p) / cosh(q.eta_p))"
+    lam = f"radians(({zone}) * 6.0D - 183.0D) + atan2(sinh(q.eta_p), cos(q.xi_p))"
+    phi = chi + "".join(f" + {d!r}D * sin({2 * j} * {chi})" for j, d in enumerate(_DELTA, 1))
+    return F.expr(f"transform({stage1}, q -> array(degrees({lam}), degrees({phi})))")
+
+
 def utm_is_north(crs: Column) -> Column:
     """False for the southern-hemisphere WGS84 UTM codes (``EPSG:327xx``)."""
     code = F.regexp_extract(crs, r"(\d+)$", 1).try_cast("int")
@@ -60,51 +125,6 @@ def utm_zone_of_crs(crs: Column) -> Column:
     ).when(code.between(32701, 32760), code - 32700)
 
 
-def utm_to_lonlat(easting: Column, northing: Column, zone: int | Column,
-                  north: bool | Column = True) -> tuple[Column, Column]:
-    """Inverse projection: UTM metres to (longitude, latitude) in degrees."""
-    zone_col = zone if isinstance(zone, Column) else F.lit(zone)
-    lon0 = F.radians(zone_col * 6.0 - 183.0)
-    if isinstance(north, Column):
-        n_off = F.when(north, F.lit(0.0)).otherwise(F.lit(FALSE_NORTHING_SOUTH_M))
-    else:
-        n_off = F.lit(0.0 if north else FALSE_NORTHING_SOUTH_M)
-    xi = (northing - n_off) / F.lit(SCALE_K0 * _A)
-    eta = (easting - F.lit(FALSE_EASTING_M)) / F.lit(SCALE_K0 * _A)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(_BETA, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        eta_p = eta_p - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    phi = chi
-    for j, d in enumerate(_DELTA, start=1):
-        phi = phi + F.lit(d) * F.sin(2 * j * chi)
-    lam = lon0 + F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    return F.degrees(lam), F.degrees(phi)
-
-
-def lonlat_to_utm(lon: Column, lat: Column, zone: int | Column, north: bool = True) -> tuple[Column, Column]:
-    """Forward projection: degrees to UTM (easting, northing) in metres."""
-    zone_col = zone if isinstance(zone, Column) else F.lit(zone)
-    lon0 = F.radians(zone_col * 6.0 - 183.0)
-    phi = F.radians(lat)
-    dlam = F.radians(lon) - lon0
-    s = F.sin(phi)
-    t = F.sinh(F.atanh(s) - F.lit(_E2N) * F.atanh(F.lit(_E2N) * s))
-    xi_p = F.atan2(t, F.cos(dlam))
-    eta_p = F.atanh(F.sin(dlam) / F.sqrt(F.lit(1.0) + t * t))
-    xi = xi_p
-    eta = eta_p
-    for j, a in enumerate(_ALPHA, start=1):
-        xi = xi + F.lit(a) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
-        eta = eta + F.lit(a) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
-    easting = F.lit(FALSE_EASTING_M) + F.lit(SCALE_K0 * _A) * eta
-    n_off = 0.0 if north else FALSE_NORTHING_SOUTH_M
-    northing = F.lit(n_off) + F.lit(SCALE_K0 * _A) * xi
-    return easting, northing
-
-
 def web_mercator_pixel(lon: Column, lat: Column, zoom: Column, tile_px: int = 256) -> tuple[Column, Column]:
     """Pixel position on a Web Mercator world ``tile_px * 2**zoom`` pixels wide."""
     width = F.lit(float(tile_px)) * F.pow(F.lit(2.0), zoom)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.projection import utm_is_north, utm_to_lonlat, utm_zone_of_crs
-from dockwise.operators.spatial import locate_points, map_points, polygon_rings, ring_edges
+from dockwise.functions.projection import utm_is_north, utm_points_to_lonlat, utm_zone_of_crs
+from dockwise.operators.spatial import locate_points, polygon_rings, ring_edges
 from dockwise.plans import trips as trip_plans
 from dockwise.session import fresh_path
 from dockwise.sources import tables
@@ -121,6 +121,15 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     return listed.where(F.col("snapshot_ts") == newest)
 
 
+def newest_station_count(snapshots: DataFrame) -> DataFrame:
+    """One row: the number of stations listed in the newest snapshot.
+
+    Every per-station table drawn from the newest snapshot has at most this
+    many rows, so it bounds their size before a broadcast.
+    """
+    return newest_snapshot(snapshots).agg(F.max(F.size("stations")).alias("stations"))
+
+
 def latest_stations(snapshots: DataFrame) -> DataFrame:
     """Stations of the newest snapshot: id, address, number, name, docks, coordinates.
 
@@ -137,7 +146,7 @@ def district_rings_lonlat(shapes: DataFrame) -> DataFrame:
         utm_zone_of_crs(F.col("crs")).alias("zone"), utm_is_north(F.col("crs")).alias("north"),
     )
     rings = polygon_rings(zoned, ["district_id", "district_name", "zone", "north"])
-    return map_points(rings, lambda x, y: utm_to_lonlat(x, y, F.col("zone"), F.col("north")))
+    return rings.withColumn("points", utm_points_to_lonlat("points", "zone", "north"))
 
 
 def locate_stations(stations: DataFrame, shapes: DataFrame, band_deg: float = DISTRICT_BAND_DEG) -> DataFrame:
