@@ -126,14 +126,12 @@ def take_positions(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     Dropping the unused positions (P3) and renaming the free-text headers
     (P4) happen in one projection; values stay as typed.
     """
-    columns = sheet.columns
-    check_header(columns, layout)
-    day: Column = sheet[columns[0]].cast("date").alias("day")
-    measures = [
-        sheet[columns[pos - 1]].cast("bigint").alias(name)
-        for pos, name in sorted(layout.measures.items())
-    ]
-    return sheet.select(day, *measures)
+    check_header(sheet.columns, layout)
+    # Free-text headers may hold dots or spaces, so columns are renamed by position.
+    positional = sheet.toDF(*[f"c{i + 1}" for i in range(len(sheet.columns))])
+    day: Column = F.col("c1").cast("date").alias("day")
+    measures = [F.col(f"c{pos}").cast("bigint").alias(name) for pos, name in sorted(layout.measures.items())]
+    return positional.select(day, *measures)
 
 
 def read_sheet_export(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
