@@ -111,6 +111,17 @@ def utm_points_to_lonlat(points: str, zone: str, north: str) -> Column:
     return F.expr(f"transform({stage1}, q -> array(degrees({lam}), degrees({phi})))")
 
 
+_EPSG = "try_cast(regexp_extract(crs, '(\\\\d+)$', 1) AS INT)"
+# UTM zone and hemisphere of an EPSG code text in a ``crs`` column, as SQL:
+# ETRS89 / UTM (258zz) and WGS84 / UTM north (326zz) and south (327zz).
+UTM_ZONE_SQL = (
+    f"CASE WHEN {_EPSG} BETWEEN 25828 AND 25838 THEN {_EPSG} - 25800 "
+    f"WHEN {_EPSG} BETWEEN 32601 AND 32660 THEN {_EPSG} - 32600 "
+    f"WHEN {_EPSG} BETWEEN 32701 AND 32760 THEN {_EPSG} - 32700 END"
+)
+UTM_NORTH_SQL = f"NOT coalesce({_EPSG} BETWEEN 32701 AND 32760, false)"
+
+
 def utm_is_north(crs: Column) -> Column:
     """False for the southern-hemisphere WGS84 UTM codes (``EPSG:327xx``)."""
     code = F.regexp_extract(crs, r"(\d+)$", 1).try_cast("int")

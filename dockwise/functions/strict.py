@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# SQL text of ``strict_sum`` for a column name, cast to bigint.
+STRICT_SUM_SQL = "CAST(CASE WHEN count({0}) = count(1) THEN sum({0}) END AS BIGINT)"
+
+
 def strict_sum(col: str | Column) -> Column:
     """Sum that is null when any input in the group is null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -26,6 +26,14 @@ _MULTI = T.StructType(
 )
 
 
+def geometry_parts_sql(geometry: str) -> str:
+    """GeoJSON Polygon or MultiPolygon text as ``array<array<array<array<double>>>>`` (SQL)."""
+    kind = f"get_json_object({geometry}, '$.type')"
+    poly = f"from_json({geometry}, 'coordinates array<array<array<double>>>').coordinates"
+    multi = f"from_json({geometry}, 'coordinates array<array<array<array<double>>>>').coordinates"
+    return f"CASE WHEN {kind} = 'Polygon' THEN array({poly}) WHEN {kind} = 'MultiPolygon' THEN {multi} END"
+
+
 def geometry_parts(geometry: Column) -> Column:
     """GeoJSON Polygon or MultiPolygon text as ``array<array<array<array<double>>>>``."""
     kind = F.get_json_object(geometry, "$.type")
@@ -40,12 +48,9 @@ def polygon_rings(shapes: DataFrame, id_cols: list[str], geometry: str = "geomet
     Part and ring are 0-based positions in the text; ring 0 of each part is
     its outer boundary and later rings are holes.
     """
-    parts = shapes.select(*id_cols, F.posexplode(geometry_parts(F.col(geometry))).alias("part", "rings"))
-    return parts.select(
-        *id_cols,
-        F.col("part").cast("int").alias("part"),
-        F.posexplode("rings").alias("ring", "points"),
-    ).withColumn("ring", F.col("ring").cast("int"))
+    parts = shapes.selectExpr(*id_cols, f"posexplode({geometry_parts_sql(geometry)}) AS (part, rings)")
+    rings = parts.selectExpr(*id_cols, "CAST(part AS INT) AS part", "posexplode(rings) AS (ring, points)")
+    return rings.selectExpr(*id_cols, "part", "CAST(ring AS INT) AS ring", "points")
 
 
 def map_points(rings: DataFrame, fn) -> DataFrame:
@@ -59,15 +64,9 @@ def map_points(rings: DataFrame, fn) -> DataFrame:
 
 def polygon_vertices(rings: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per vertex: ids, part, ring, is_hole, vertex (0-based), x, y."""
-    verts = rings.select(*id_cols, "part", "ring", F.posexplode("points").alias("vertex", "xy"))
-    return verts.select(
-        *id_cols,
-        "part",
-        "ring",
-        (F.col("ring") > 0).alias("is_hole"),
-        F.col("vertex").cast("int").alias("vertex"),
-        F.col("xy")[0].alias("x"),
-        F.col("xy")[1].alias("y"),
+    verts = rings.selectExpr(*id_cols, "part", "ring", "posexplode(points) AS (vertex, xy)")
+    return verts.selectExpr(
+        *id_cols, "part", "ring", "ring > 0 AS is_hole", "CAST(vertex AS INT) AS vertex", "xy[0] AS x", "xy[1] AS y"
     )
 
 
@@ -78,23 +77,13 @@ def ring_edges(rings: DataFrame, id_cols: list[str]) -> DataFrame:
     explicitly closed ring adds one zero-length edge, which never crosses a
     ray.
     """
-    pts = F.col("points")
-    n = F.size(pts)
-    return rings.where(n > 0).select(
+    return rings.where("size(points) > 0").selectExpr(
         *id_cols,
         "part",
         "ring",
-        F.inline(
-            F.transform(
-                F.sequence(F.lit(0), n - 1),
-                lambda i: F.struct(
-                    pts[i][0].alias("x1"),
-                    pts[i][1].alias("y1"),
-                    pts[(i + 1) % n][0].alias("x2"),
-                    pts[(i + 1) % n][1].alias("y2"),
-                ),
-            )
-        ),
+        "inline(transform(sequence(0, size(points) - 1), i -> named_struct("
+        "'x1', points[i][0], 'y1', points[i][1], "
+        "'x2', points[(i + 1) % size(points)][0], 'y2', points[(i + 1) % size(points)][1])))",
     )
 
 
@@ -103,24 +92,40 @@ def locate_points(points: DataFrame, point_key: str, x: str, y: str,
     """Key of the polygon holding each point (lowest key on overlap).
 
     Returns ``(point_key, polygon_key)`` for the points inside some polygon;
-    points outside every polygon or with null coordinates are absent, so a
-    caller left-joins the result back.
+    points outside every polygon or with null coordinates are absent.
     """
-    b = F.lit(float(band))
-    banded = edges.where(F.col("y1") != F.col("y2")).select(
-        polygon_key, "x1", "y1", "x2", "y2",
-        F.explode(
-            F.sequence(
-                F.floor(F.least("y1", "y2") / b),
-                F.floor(F.greatest("y1", "y2") / b),
-            )
-        ).alias("band"),
+    placed = place_points(points.select(point_key, x, y), x, y, edges, polygon_key, [polygon_key], band)
+    return placed.where(f"{polygon_key} IS NOT NULL").select(point_key, polygon_key)
+
+
+def place_points(points: DataFrame, x: str, y: str, edges: DataFrame, polygon_key: str,
+                 polygon_cols: list[str], band: float) -> DataFrame:
+    """Every point row with the ``polygon_cols`` of the polygon holding it.
+
+    Points are left-joined to the edges of their band, and one aggregation
+    per point keeps the polygons crossed an odd number of times by the ray
+    to +x, taking the lowest ``polygon_key``.  Points outside every polygon
+    or without coordinates keep nulls.  The crossing list of a point holds
+    only edges of its own band, so its size depends on the polygons, not on
+    the data.  ``points`` must hold one row per point.
+    """
+    b = repr(float(band))
+    carried = list(dict.fromkeys([polygon_key, *polygon_cols]))
+    banded = edges.where("y1 != y2").selectExpr(
+        *carried, "x1", "y1", "x2", "y2",
+        f"explode(sequence(CAST(floor(least(y1, y2) / {b}) AS BIGINT), "
+        f"CAST(floor(greatest(y1, y2) / {b}) AS BIGINT))) AS band",
+    )
+    point_cols = points.columns
+    pts = points.selectExpr("*", f"CAST(floor({y} / {b}) AS BIGINT) AS band")
+    joined = pts.join(banded, "band", "left")
+    hit = f"(y1 > {y}) != (y2 > {y}) AND {x} < x1 + ({y} - y1) * (x2 - x1) / (y2 - y1)"
+    poly = "named_struct(" + ", ".join(f"'{c}', {c}" for c in carried) + ")"
+    grouped = joined.groupBy(*point_cols).agg(F.expr(f"collect_list(CASE WHEN {hit} THEN {poly} END) AS hits"))
+    inside = (
+        "array_min(filter(array_distinct(hits), "
+        "p -> size(filter(hits, q -> q = p)) % 2 = 1))"
     )
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        point_key, F.col(x).alias("px"), F.col(y).alias("py"), F.floor(F.col(y) / b).alias("band")
+    return grouped.selectExpr(*point_cols, f"{inside} AS inside").selectExpr(
+        *point_cols, *[f"inside.{c} AS {c}" for c in polygon_cols]
     )
-    crossing = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
-    x_at = F.col("x1") + (F.col("py") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    hits = pts.join(banded, "band").where(crossing & (F.col("px") < x_at))
-    odd = hits.groupBy(point_key, polygon_key).count().where(F.col("count") % 2 == 1)
-    return odd.groupBy(point_key).agg(F.min(polygon_key).alias(polygon_key))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.calendar import month_start, weekday_number
-from dockwise.functions.strict import strict_sum
+from dockwise.functions.strict import STRICT_SUM_SQL
 from dockwise.operators.profiling import profile_columns
 from dockwise.operators.reshape import unpivot_long
 from dockwise.session import fresh_path
@@ -44,11 +43,11 @@ PARTIAL_YEARS = (2020,)
 
 
 def _with_calendar(df: DataFrame, weekday: bool) -> DataFrame:
-    cal = [F.month("day").cast("int").alias("month")]
+    cal = ["CAST(month(day) AS INT) AS month"]
     if weekday:
-        cal.append(weekday_number(F.col("day")).alias("weekday"))
-    cal.append(F.year("day").cast("int").alias("year"))
-    return df.select(*df.columns, *cal)
+        cal.append("CAST(weekday(day) + 1 AS INT) AS weekday")
+    cal.append("CAST(year(day) AS INT) AS year")
+    return df.selectExpr(*df.columns, *cal)
 
 
 def annual_signups(sheet: DataFrame) -> DataFrame:
@@ -114,17 +113,15 @@ def profile_sheets(ledger: DataFrame) -> DataFrame:
 
 
 def _sums(ledger: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return ledger.groupBy(*keys).agg(*[strict_sum(m).cast("bigint").alias(m) for m in measures])
+    return ledger.groupBy(*keys).agg(*[F.expr(f"{STRICT_SUM_SQL.format(m)} AS {m}") for m in measures])
 
 
 def signups_by_month(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sums per month start (usage calendar), long; the null month is its own group."""
-    wide = _sums(ledger, ["year", "month"], measures).select(
-        month_start(F.col("year"), F.col("month")).alias("month_start"), *measures
-    )
-    return unpivot_long(wide, ["month_start"], measures).select(
-        "month_start", "series", F.col("value").cast("bigint").alias("value")
+    wide = _sums(ledger, ["year", "month"], measures).selectExpr(
+        "make_date(year, month, 1) AS month_start", *measures
     )
+    return unpivot_long(wide, ["month_start"], measures)
 
 
 def sums_by_year_complete(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -155,12 +152,9 @@ def usage_month_series(ledger: DataFrame) -> DataFrame:
     usage calendar is; nulls in the sums are kept as gaps.
     """
     measures = ["rides_annual", "rides_occasional"]
-    wide = _sums(
-        ledger.withColumn("label", F.date_format("day", "yyyy-MM")), ["year", "month", "label"], measures
-    )
-    return unpivot_long(wide, ["year", "month", "label"], measures).select(
-        "year", "month", "label", "series", F.col("value").cast("bigint").alias("value")
-    )
+    labelled = ledger.selectExpr("year", "month", "date_format(day, 'yyyy-MM') AS label", *measures)
+    wide = _sums(labelled, ["year", "month", "label"], measures)
+    return unpivot_long(wide, ["year", "month", "label"], measures)
 
 
 def usage_by_month(ledger: DataFrame) -> DataFrame:
@@ -172,19 +166,17 @@ def usage_by_month(ledger: DataFrame) -> DataFrame:
 
 def usage_by_year(ledger: DataFrame, exclude_years: Sequence[int] = PARTIAL_YEARS) -> DataFrame:
     """Rides per complete year, long; excluded and unknown years left out."""
-    kept = ledger.where(F.col("year").isNotNull() & ~F.col("year").isin(*exclude_years))
-    wide = _sums(kept, ["year"], RIDE_MEASURES)
-    return unpivot_long(wide, ["year"], RIDE_MEASURES).select(
-        "year", "series", F.col("value").cast("bigint").alias("value")
-    )
+    cond = "year IS NOT NULL"
+    if exclude_years:
+        cond += f" AND year NOT IN ({', '.join(str(int(y)) for y in exclude_years)})"
+    wide = _sums(ledger.where(cond), ["year"], RIDE_MEASURES)
+    return unpivot_long(wide, ["year"], RIDE_MEASURES)
 
 
 def usage_by_weekday(ledger: DataFrame) -> DataFrame:
     """Rides per weekday (Monday = 1) over all days, long; the null weekday is a group."""
     wide = _sums(ledger, ["weekday"], RIDE_MEASURES)
-    return unpivot_long(wide, ["weekday"], RIDE_MEASURES).select(
-        "weekday", "series", F.col("value").cast("bigint").alias("value")
-    )
+    return unpivot_long(wide, ["weekday"], RIDE_MEASURES)
 
 
 def write_daily_ledger(ledger: DataFrame, path: str) -> None:

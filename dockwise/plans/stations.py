@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.projection import utm_is_north, utm_points_to_lonlat, utm_zone_of_crs
-from dockwise.operators.spatial import locate_points, polygon_rings, ring_edges
+from dockwise.functions.projection import UTM_NORTH_SQL, UTM_ZONE_SQL, utm_points_to_lonlat
+from dockwise.operators.spatial import place_points, polygon_rings, ring_edges
 from dockwise.plans import trips as trip_plans
 from dockwise.session import fresh_path
 from dockwise.sources import tables
@@ -77,8 +77,13 @@ PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields]
 DISTRICT_BAND_DEG = 0.005
 
 
-def decimal_degrees(text: Column) -> Column:
+def decimal_degrees_sql(text: str) -> str:
     """Coordinate text as a finite double; null when null or not a number."""
+    d = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN NOT isnan({d}) AND abs({d}) != double('infinity') THEN {d} END"
+
+
+def decimal_degrees(text: Column) -> Column:
     d = text.try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
@@ -92,20 +97,15 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     the shuffle, so repeated deliveries of one snapshot do not pile up in a
     single task.
     """
-    flat = snapshots.select("snapshot_ts", F.inline("stations")).where(F.col("id").isNotNull())
-    typed = flat.select(
-        "snapshot_ts",
-        F.col("id").alias("station_id"),
-        "number", "name", "address", "total_bases", "dock_bikes", "free_bases",
-        "reservations_count", "light", "activate", "no_available",
-        decimal_degrees(F.col("latitude")).alias("latitude"),
-        decimal_degrees(F.col("longitude")).alias("longitude"),
-    )
+    flat = snapshots.selectExpr("snapshot_ts", "inline(stations)").where("id IS NOT NULL")
     rest = FLAT_SNAPSHOT_COLUMNS[2:]
+    row = ", ".join(
+        f"'{c}', {decimal_degrees_sql(c) if c in ('latitude', 'longitude') else c}" for c in rest
+    )
     return (
-        typed.groupBy("snapshot_ts", "station_id")
-        .agg(F.min(F.struct(*rest)).alias("r"))
-        .select("snapshot_ts", "station_id", *[F.col("r")[c].alias(c) for c in rest])
+        flat.groupBy("snapshot_ts", F.col("id").alias("station_id"))
+        .agg(F.expr(f"min(named_struct({row})) AS r"))
+        .selectExpr("snapshot_ts", "station_id", *[f"r.{c} AS {c}" for c in rest])
     )
 
 
@@ -116,8 +116,8 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     station ids (nested column pruning), and the equality filter then keeps
     only the newest delivery's rows.
     """
-    listed = snapshots.where(F.exists(F.col("stations")["id"], lambda i: i.isNotNull()))
-    newest = listed.select(F.max("snapshot_ts")).scalar()
+    listed = snapshots.where("exists(stations.id, i -> i IS NOT NULL)")
+    newest = listed.selectExpr("max(snapshot_ts)").scalar()
     return listed.where(F.col("snapshot_ts") == newest)
 
 
@@ -127,7 +127,7 @@ def newest_station_count(snapshots: DataFrame) -> DataFrame:
     Every per-station table drawn from the newest snapshot has at most this
     many rows, so it bounds their size before a broadcast.
     """
-    return newest_snapshot(snapshots).agg(F.max(F.size("stations")).alias("stations"))
+    return newest_snapshot(snapshots).selectExpr("max(size(stations)) AS stations")
 
 
 def latest_stations(snapshots: DataFrame) -> DataFrame:
@@ -141,12 +141,14 @@ def latest_stations(snapshots: DataFrame) -> DataFrame:
 
 def district_rings_lonlat(shapes: DataFrame) -> DataFrame:
     """District rings with every point moved from UTM metres to WGS84 degrees."""
-    zoned = shapes.select(
-        "district_id", "district_name", "geometry",
-        utm_zone_of_crs(F.col("crs")).alias("zone"), utm_is_north(F.col("crs")).alias("north"),
+    zoned = shapes.selectExpr(
+        "district_id", "district_name", "geometry", f"{UTM_ZONE_SQL} AS zone", f"{UTM_NORTH_SQL} AS north"
     )
     rings = polygon_rings(zoned, ["district_id", "district_name", "zone", "north"])
-    return rings.withColumn("points", utm_points_to_lonlat("points", "zone", "north"))
+    return rings.select(
+        "district_id", "district_name", "zone", "north", "part", "ring",
+        utm_points_to_lonlat("points", "zone", "north").alias("points"),
+    )
 
 
 def locate_stations(stations: DataFrame, shapes: DataFrame, band_deg: float = DISTRICT_BAND_DEG) -> DataFrame:
@@ -158,11 +160,9 @@ def locate_stations(stations: DataFrame, shapes: DataFrame, band_deg: float = DI
     outside every district keep a null district.
     """
     rings = district_rings_lonlat(shapes)
-    edges = ring_edges(rings, ["district_id"])
-    hits = locate_points(stations, "station_id", "longitude", "latitude", edges, "district_id", band_deg)
-    names = shapes.select("district_id", F.col("district_name").alias("district"))
-    placed = hits.join(names, "district_id").select("station_id", "district")
-    return stations.join(placed, "station_id", "left").select(*STATION_COLUMNS, "district")
+    edges = ring_edges(rings, ["district_id", "district_name"]).withColumnRenamed("district_name", "district")
+    placed = place_points(stations, "longitude", "latitude", edges, "district_id", ["district"], band_deg)
+    return placed.select(*STATION_COLUMNS, "district")
 
 
 def located_stations(snapshots: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def unlocated_traffic_stations(traffic: DataFrame, located: DataFrame) -> DataFr
 
 def write_flat_snapshots(flat: DataFrame, path: str) -> None:
     """Write the flattened snapshot table, partitioned by snapshot day."""
-    flat.withColumn("snapshot_day", F.to_date("snapshot_ts")).write.partitionBy("snapshot_day").parquet(path)
+    flat.selectExpr("*", "to_date(snapshot_ts) AS snapshot_day").write.partitionBy("snapshot_day").parquet(path)
 
 
 def read_flat_snapshots(spark: SparkSession, path: str) -> DataFrame:

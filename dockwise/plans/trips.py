@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.calendar import weekday_number
-from dockwise.functions.timeparse import parse_wallclock
+from dockwise.functions.timeparse import WALLCLOCK_PREFIX
 from dockwise.session import fresh_path
 from dockwise.sources import tables
 
@@ -48,25 +47,20 @@ RAW_COLUMNS = [
 ]
 
 
-def _calendar(ts: Column) -> list[Column]:
-    return [
-        F.hour(ts).cast("int").alias("hour"),
-        weekday_number(ts).alias("weekday"),
-        F.month(ts).cast("int").alias("month"),
-        F.dayofmonth(ts).cast("int").alias("day_of_month"),
-        F.year(ts).cast("int").alias("year"),
-    ]
+def _in_list(values: Sequence[int]) -> str:
+    return ", ".join(str(int(v)) for v in values)
 
 
-def _keep(ts: Column, origin: Column, dest: Column, bad_stations, bad_months) -> Column:
-    return (
-        ts.isNotNull()
-        & origin.isNotNull()
-        & dest.isNotNull()
-        & ~origin.isin(*bad_stations)
-        & ~dest.isin(*bad_stations)
-        & ~F.month(ts).isin(*bad_months)
-    )
+# SQL text of the departure-time parse, the same rule as ``parse_wallclock``.
+UNPLUG_TS_SQL = f"try_cast(regexp_extract(unplug_hourtime, '{WALLCLOCK_PREFIX.replace(chr(92), chr(92) * 2)}', 1) AS TIMESTAMP_NTZ)"
+
+CALENDAR_SQL = [
+    "CAST(hour(unplug_ts) AS INT) AS hour",
+    "CAST(weekday(unplug_ts) + 1 AS INT) AS weekday",
+    "CAST(month(unplug_ts) AS INT) AS month",
+    "CAST(dayofmonth(unplug_ts) AS INT) AS day_of_month",
+    "CAST(year(unplug_ts) AS INT) AS year",
+]
 
 
 def clean_trips(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STATIONS,
@@ -76,45 +70,44 @@ def clean_trips(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STAT
     Repeated extract rows stay repeated.  A row is dropped when its time is
     unreadable, when either station is null or a workshop station, or when
     it departs in a dropped month.  The station tests are pushed into the
-    Parquet scan.
+    Parquet scan.  Expressions are given as SQL text, so the plan is built
+    with a handful of calls to the JVM.
     """
-    ts = parse_wallclock(F.col("unplug_hourtime"))
-    origin, dest = F.col("idunplug_station"), F.col("idplug_station")
+    bad = _in_list(bad_stations)
     staged = extracts.where(
-        origin.isNotNull() & dest.isNotNull() & ~origin.isin(*bad_stations) & ~dest.isin(*bad_stations)
-    ).select(
+        "idunplug_station IS NOT NULL AND idplug_station IS NOT NULL "
+        f"AND idunplug_station NOT IN ({bad}) AND idplug_station NOT IN ({bad})"
+    ).selectExpr(
         "trip_oid",
         "user_type",
-        origin.alias("origin_id"),
-        dest.alias("dest_id"),
-        ts.alias("unplug_ts"),
+        "idunplug_station AS origin_id",
+        "idplug_station AS dest_id",
+        f"{UNPLUG_TS_SQL} AS unplug_ts",
         "travel_time",
         "age_range",
     )
-    t = F.col("unplug_ts")
-    return staged.where(t.isNotNull() & ~F.month(t).isin(*bad_months)).select(
-        *staged.columns, *_calendar(t)
-    )
+    return staged.where(
+        f"unplug_ts IS NOT NULL AND month(unplug_ts) NOT IN ({_in_list(bad_months)})"
+    ).selectExpr(*staged.columns, *CALENDAR_SQL)
 
 
-def quarantine_reason(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STATIONS,
-                      bad_months: Sequence[int] = DROPPED_MONTHS) -> Column:
+def quarantine_reason_sql(bad_stations: Sequence[int] = WORKSHOP_STATIONS,
+                          bad_months: Sequence[int] = DROPPED_MONTHS) -> str:
     """First rule a raw row fails, in rule order; null for a kept row."""
-    ts = parse_wallclock(F.col("unplug_hourtime"))
-    origin, dest = F.col("idunplug_station"), F.col("idplug_station")
+    bad = _in_list(bad_stations)
     return (
-        F.when(ts.isNull(), "bad_time")
-        .when(origin.isNull() | dest.isNull(), "missing_station")
-        .when(origin.isin(*bad_stations) | dest.isin(*bad_stations), "workshop_station")
-        .when(F.month(ts).isin(*bad_months), "january")
+        f"CASE WHEN {UNPLUG_TS_SQL} IS NULL THEN 'bad_time' "
+        "WHEN idunplug_station IS NULL OR idplug_station IS NULL THEN 'missing_station' "
+        f"WHEN idunplug_station IN ({bad}) OR idplug_station IN ({bad}) THEN 'workshop_station' "
+        f"WHEN month({UNPLUG_TS_SQL}) IN ({_in_list(bad_months)}) THEN 'january' END"
     )
 
 
 def trip_quarantine(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STATIONS,
                     bad_months: Sequence[int] = DROPPED_MONTHS) -> DataFrame:
     """The raw rows that ``clean_trips`` drops, each with its first failed rule."""
-    reason = quarantine_reason(extracts, bad_stations, bad_months)
-    return extracts.select(*RAW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    reason = quarantine_reason_sql(bad_stations, bad_months)
+    return extracts.selectExpr(*RAW_COLUMNS, f"{reason} AS reason").where("reason IS NOT NULL")
 
 
 def dedupe_trip_extracts(extracts: DataFrame) -> DataFrame:
@@ -127,6 +120,9 @@ def dedupe_trip_extracts(extracts: DataFrame) -> DataFrame:
     return extracts.dropDuplicates(["trip_oid"]).select(*RAW_COLUMNS)
 
 
+EVENT_SERIES = ("departure1", "arrival1", "departure2", "arrival2", "departure3", "arrival3")
+
+
 def station_event_counts(trips: DataFrame) -> DataFrame:
     """Raw departure and arrival counts per station for user types 1, 2 and 3.
 
@@ -136,32 +132,23 @@ def station_event_counts(trips: DataFrame) -> DataFrame:
     trip counts once in each direction.  Counts here may be 0; the streaming
     job keeps these as its state.
     """
-    ends = trips.where(F.col("user_type").isin(1, 2, 3)).select(
-        F.inline(
-            F.array(
-                F.struct(F.col("origin_id").alias("station_id"), F.lit(True).alias("departing"), "user_type"),
-                F.struct(F.col("dest_id").alias("station_id"), F.lit(False).alias("departing"), "user_type"),
-            )
-        )
+    ends = trips.where("user_type IN (1, 2, 3)").selectExpr(
+        "inline(array(named_struct('station_id', origin_id, 'departing', true, 'user_type', user_type), "
+        "named_struct('station_id', dest_id, 'departing', false, 'user_type', user_type)))"
     )
-    dep, typ = F.col("departing"), F.col("user_type")
-    return ends.groupBy("station_id").agg(
-        *[
-            F.count_if((dep if d else ~dep) & (typ == k)).alias(f"{'departure' if d else 'arrival'}{k}")
-            for k in (1, 2, 3)
-            for d in (True, False)
-        ]
-    )
-
-
-EVENT_SERIES = ("departure1", "arrival1", "departure2", "arrival2", "departure3", "arrival3")
+    counts = [
+        F.expr(f"count_if({'' if d else 'NOT '}departing AND user_type = {k}) AS {'departure' if d else 'arrival'}{k}")
+        for k in (1, 2, 3)
+        for d in (True, False)
+    ]
+    return ends.groupBy("station_id").agg(*counts)
 
 
 def traffic_from_counts(counts: DataFrame) -> DataFrame:
     """Station traffic from raw counts: zero counts become null, and only
     stations with an annual-member departure are listed."""
-    nulled = counts.select("station_id", *[F.nullif(F.col(c), F.lit(0)).alias(c) for c in EVENT_SERIES])
-    return traffic_totals(nulled.where(F.col("departure1").isNotNull()))
+    nulled = counts.selectExpr("station_id", *[f"nullif({c}, 0) AS {c}" for c in EVENT_SERIES])
+    return traffic_totals(nulled.where("departure1 IS NOT NULL"))
 
 
 def station_traffic(trips: DataFrame) -> DataFrame:
@@ -176,14 +163,12 @@ def station_traffic(trips: DataFrame) -> DataFrame:
 
 def traffic_totals(counts: DataFrame) -> DataFrame:
     """Add the totals over annual and occasional users to per-station counts."""
-    d1, a1, d2, a2 = (F.col(c) for c in ("departure1", "arrival1", "departure2", "arrival2"))
-    return counts.select(
-        F.col("station_id").cast("bigint").alias("station_id"),
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ("departure1", "arrival1", "departure2", "arrival2", "departure3", "arrival3")],
-        (d1 + d2).cast("bigint").alias("total_departure"),
-        (a1 + a2).cast("bigint").alias("total_arrival"),
-        (d1 + d2 + a1 + a2).cast("bigint").alias("total_attendance"),
+    return counts.selectExpr(
+        "CAST(station_id AS BIGINT) AS station_id",
+        *[f"CAST({c} AS BIGINT) AS {c}" for c in EVENT_SERIES],
+        "CAST(departure1 + departure2 AS BIGINT) AS total_departure",
+        "CAST(arrival1 + arrival2 AS BIGINT) AS total_arrival",
+        "CAST(departure1 + departure2 + arrival1 + arrival2 AS BIGINT) AS total_attendance",
     )
 
 

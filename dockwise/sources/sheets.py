@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -129,9 +128,8 @@ def take_positions(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     check_header(sheet.columns, layout)
     # Free-text headers may hold dots or spaces, so columns are renamed by position.
     positional = sheet.toDF(*[f"c{i + 1}" for i in range(len(sheet.columns))])
-    day: Column = F.col("c1").cast("date").alias("day")
-    measures = [F.col(f"c{pos}").cast("bigint").alias(name) for pos, name in sorted(layout.measures.items())]
-    return positional.select(day, *measures)
+    measures = [f"CAST(c{pos} AS BIGINT) AS {name}" for pos, name in sorted(layout.measures.items())]
+    return positional.selectExpr("CAST(c1 AS DATE) AS day", *measures)
 
 
 def read_sheet_export(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
