@@ -50,7 +50,7 @@ def polygon_rings(shapes: DataFrame, id_cols: list[str], geometry: str = "geomet
     """
     parts = shapes.selectExpr(*id_cols, f"posexplode({geometry_parts_sql(geometry)}) AS (part, rings)")
     rings = parts.selectExpr(*id_cols, "CAST(part AS INT) AS part", "posexplode(rings) AS (ring, points)")
-    return rings.selectExpr(*id_cols, "part", "CAST(ring AS INT) AS ring", "points")
+    return rings.where("size(points) > 0").selectExpr(*id_cols, "part", "CAST(ring AS INT) AS ring", "points")
 
 
 def map_points(rings: DataFrame, fn) -> DataFrame:
