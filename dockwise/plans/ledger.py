@@ -211,10 +211,10 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the ledger CSV; return the ledger as computed."""
-    led = ledger(spark, data_dir)
-    write_daily_ledger(led, fresh_path(spark, "daily_ledger"))
-    return led
+    """Build and write the ledger CSV; return the written ledger."""
+    path = fresh_path(spark, "daily_ledger")
+    write_daily_ledger(ledger(spark, data_dir), path)
+    return read_daily_ledger(spark, path)
 
 
 def run_reload_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

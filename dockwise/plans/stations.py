@@ -253,10 +253,10 @@ def profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the profile CSV; return the profile as computed."""
-    prof = profile(spark, data_dir)
-    write_station_profile(prof, fresh_path(spark, "station_profile"))
-    return prof
+    """Build and write the profile CSV; return the written profile."""
+    path = fresh_path(spark, "station_profile")
+    write_station_profile(profile(spark, data_dir), path)
+    return read_station_profile(spark, path)
 
 
 def run_reload_station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
