@@ -122,20 +122,6 @@ UTM_ZONE_SQL = (
 UTM_NORTH_SQL = f"NOT coalesce({_EPSG} BETWEEN 32701 AND 32760, false)"
 
 
-def utm_is_north(crs: Column) -> Column:
-    """False for the southern-hemisphere WGS84 UTM codes (``EPSG:327xx``)."""
-    code = F.regexp_extract(crs, r"(\d+)$", 1).try_cast("int")
-    return ~F.coalesce(code.between(32701, 32760), F.lit(False))
-
-
-def utm_zone_of_crs(crs: Column) -> Column:
-    """UTM zone number of an EPSG code text such as ``EPSG:25830`` or ``EPSG:32630``."""
-    code = F.regexp_extract(crs, r"(\d+)$", 1).try_cast("int")
-    return F.when(code.between(25828, 25838), code - 25800).when(
-        code.between(32601, 32660), code - 32600
-    ).when(code.between(32701, 32760), code - 32700)
-
-
 def web_mercator_pixel(lon: Column, lat: Column, zoom: Column, tile_px: int = 256) -> tuple[Column, Column]:
     """Pixel position on a Web Mercator world ``tile_px * 2**zoom`` pixels wide."""
     width = F.lit(float(tile_px)) * F.pow(F.lit(2.0), zoom)

@@ -8,22 +8,16 @@ nested ``posexplode``, and turned into edges for the even-odd ray test.
 The point-in-polygon join avoids a cross join: edges and points are both
 keyed by horizontal band (``floor(y / band)``); an edge is copied into every
 band its y-range touches.  Points then meet only the edges of their own
-band in an equi-join, the ray crossings are counted per point and polygon,
-and an odd count means inside (Shimrat, Algorithm 112, CACM 1962).  Edges
-are half-open in y, so a point on a shared border lies in exactly one
-polygon.
+band in an equi-join, the edges crossed by each point's ray are gathered in
+one aggregation per point, and a polygon crossed an odd number of times
+holds the point (Shimrat, Algorithm 112, CACM 1962).  Edges are half-open
+in y, so a point on a shared border lies in exactly one polygon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_POLYGON = T.StructType([T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))])
-_MULTI = T.StructType(
-    [T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))))]
-)
 
 
 def geometry_parts_sql(geometry: str) -> str:
@@ -34,14 +28,6 @@ def geometry_parts_sql(geometry: str) -> str:
     return f"CASE WHEN {kind} = 'Polygon' THEN array({poly}) WHEN {kind} = 'MultiPolygon' THEN {multi} END"
 
 
-def geometry_parts(geometry: Column) -> Column:
-    """GeoJSON Polygon or MultiPolygon text as ``array<array<array<array<double>>>>``."""
-    kind = F.get_json_object(geometry, "$.type")
-    return F.when(kind == "Polygon", F.array(F.from_json(geometry, _POLYGON)["coordinates"])).when(
-        kind == "MultiPolygon", F.from_json(geometry, _MULTI)["coordinates"]
-    )
-
-
 def polygon_rings(shapes: DataFrame, id_cols: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per ring: ids, part, ring and its ``points`` (array of [x, y]).
 
@@ -53,15 +39,6 @@ def polygon_rings(shapes: DataFrame, id_cols: list[str], geometry: str = "geomet
     return rings.where("size(points) > 0").selectExpr(*id_cols, "part", "CAST(ring AS INT) AS ring", "points")
 
 
-def map_points(rings: DataFrame, fn) -> DataFrame:
-    """Apply ``fn(x, y) -> (x', y')`` to every point of every ring."""
-    def one(p: Column) -> Column:
-        nx, ny = fn(p[0], p[1])
-        return F.array(nx, ny)
-
-    return rings.withColumn("points", F.transform("points", one))
-
-
 def polygon_vertices(rings: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per vertex: ids, part, ring, is_hole, vertex (0-based), x, y."""
     verts = rings.selectExpr(*id_cols, "part", "ring", "posexplode(points) AS (vertex, xy)")
