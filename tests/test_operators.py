@@ -35,3 +35,44 @@ def test_unpivot_keeps_nulls(spark):
     got = {(r.series, r.value) for r in unpivot_long(df, ["year"], ["x", "y"]).collect()}
     assert got == {("x", 1), ("y", None)}
     assert unpivot_long(df, ["year"], ["x", "y"]).where(F.col("value").isNull()).count() == 1
+
+
+def test_geojson_features_feed_the_district_job(spark, scratch):
+    import os
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from dockwise.plans.stations import locate_stations
+    from dockwise.sources.polygons import read_geojson_features
+
+    path = os.path.join(scratch, f"districts-{uuid.uuid4().hex}.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Two made-up square districts in UTM zone 30 metres.
+        fh.write('{"type":"Feature","properties":{"district_id":1,"district_name":"Norte"},'
+                 '"geometry":{"type":"Polygon","coordinates":[[[440000,4474000],[441000,4474000],'
+                 '[441000,4475000],[440000,4475000],[440000,4474000]]]}}\n')
+        fh.write('{"type":"Feature","properties":{"district_id":2,"district_name":"Sur - Este"},'
+                 '"geometry":{"type":"MultiPolygon","coordinates":[[[[440000,4473000],[441000,4473000],'
+                 '[441000,4474000],[440000,4474000],[440000,4473000]]]]}}\n')
+    props = T.StructType([T.StructField("district_id", T.IntegerType()), T.StructField("district_name", T.StringType())])
+    shapes = read_geojson_features(spark, path, props, "EPSG:25830")
+    assert shapes.columns == ["district_id", "district_name", "crs", "geometry"]
+    # Points near the middle of each square, in degrees.
+    stations = spark.createDataFrame(
+        [(1, -3.7055, 40.4175), (2, -3.7055, 40.4085), (3, -3.60, 40.50)],
+        "station_id bigint, longitude double, latitude double",
+    ).selectExpr("station_id", "'a' AS address", "'1' AS number", "'n' AS name", "20 AS total_bases", "latitude", "longitude")
+    got = {r.station_id: r.district for r in locate_stations(stations, shapes).collect()}
+    assert got == {1: "Norte", 2: "Sur - Este", 3: None}
+
+
+def test_points_and_head_tail(spark):
+    from dockwise.operators.ranking import head_tail
+    from dockwise.operators.spatial import make_points
+
+    df = spark.createDataFrame([(i, float(i), 40.0) for i in range(10)], "id int, longitude double, latitude double")
+    p = make_points(df).where("id = 3").first()
+    assert (p.point.x, p.point.y, p.srid) == (3.0, 40.0, 4326)
+    assert [r.id for r in head_tail(df, [F.col("id")], 3).collect()] == [0, 1, 2]
+    assert [r.id for r in head_tail(df, [F.col("id")], 3, tail=True).collect()] == [7, 8, 9]
