@@ -34,3 +34,13 @@ def test_repartitioned_input_gives_the_same_traffic_and_stations(spark, data_roo
     shapes = tables.district_shapes(spark, folder)
     located = sorted(stations.located_stations(snaps, shapes).collect())
     assert sorted(stations.located_stations(snaps.repartition(5), shapes.repartition(3)).collect()) == located
+
+
+def test_lookup_from_pair_counts_equals_lookup_from_profile(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, name)
+        clean = trips.cleaned(spark, folder)
+        located = stations.located_stations(tables.station_snapshots(spark, folder), tables.district_shapes(spark, folder))
+        from_profile = flows.district_lookup(stations.station_profile(trips.station_traffic(clean), located))
+        from_pairs = flows.profiled_district_lookup(flows.station_pairs(clean), located)
+        assert sorted(from_pairs.collect()) == sorted(from_profile.collect())
