@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockwise.operators.joins import MAX_BROADCAST_ROWS
 from dockwise.plans.trips import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, clean_trips
 
 LOG_SCHEMA = T.StructType(
@@ -77,11 +78,14 @@ def read_loaded_trips(spark: SparkSession, table_path: str, log_path: str) -> Da
     """The cleaned trip table as committed: rows of logged loads only.
 
     The semi-join on the ``load_id`` partition column lets Spark prune the
-    partitions of unlogged loads.
+    partitions of unlogged loads.  The log gains one id per load run; the
+    ids are counted (a read of the small log) and broadcast only within the
+    lookup bound, otherwise the semi-join shuffles.
     """
     committed = load_log(spark, log_path).select("load_id").distinct()
     try:
         table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     except AnalysisException:
         return spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
-    return table.join(F.broadcast(committed), "load_id", "left_semi").select(*CLEAN_TRIP_COLUMNS)
+    side = F.broadcast(committed) if committed.count() <= MAX_BROADCAST_ROWS else committed
+    return table.join(side, "load_id", "left_semi").select(*CLEAN_TRIP_COLUMNS)
