@@ -189,8 +189,16 @@ def unlocated_traffic_stations(traffic: DataFrame, located: DataFrame) -> DataFr
 # -- writers and readers ------------------------------------------------------
 
 def write_flat_snapshots(flat: DataFrame, path: str) -> None:
-    """Write the flattened snapshot table, partitioned by snapshot day."""
-    flat.selectExpr("*", "to_date(snapshot_ts) AS snapshot_day").write.partitionBy("snapshot_day").parquet(path)
+    """Write the flattened snapshot table, partitioned by snapshot day.
+
+    De-duplicated rows come hash-partitioned by (snapshot, station), so each
+    task would hold every day and write a file into every day folder.
+    Range-partitioning on (snapshot_ts, station_id) first gives each task a
+    contiguous stretch of time, usually within one or two days, so the table
+    gets about one file per task; a busy day is split across tasks by station.
+    """
+    ordered = flat.repartitionByRange("snapshot_ts", "station_id")
+    ordered.selectExpr("*", "to_date(snapshot_ts) AS snapshot_day").write.partitionBy("snapshot_day").parquet(path)
 
 
 def read_flat_snapshots(spark: SparkSession, path: str) -> DataFrame:

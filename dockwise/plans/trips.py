@@ -173,7 +173,12 @@ def traffic_totals(counts: DataFrame) -> DataFrame:
 
 
 def write_clean_trips(trips: DataFrame, path: str) -> None:
-    """Write cleaned trips as Parquet partitioned by year and month."""
+    """Write cleaned trips as Parquet partitioned by year and month.
+
+    The write is map-only: extract files are monthly, so each scan task
+    holds about one month and writes about one file per month it holds;
+    a shuffle only to merge files would move the whole table.
+    """
     trips.write.partitionBy("year", "month").parquet(path)
 
 
