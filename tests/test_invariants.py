@@ -44,3 +44,24 @@ def test_lookup_from_pair_counts_equals_lookup_from_profile(spark, data_root):
         from_profile = flows.district_lookup(stations.station_profile(trips.station_traffic(clean), located))
         from_pairs = flows.profiled_district_lookup(flows.station_pairs(clean), located)
         assert sorted(from_pairs.collect()) == sorted(from_profile.collect())
+
+
+def test_hourly_matrix_and_duration_totals_match_trip_counts(spark, data_root):
+    from dockwise.plans import station_activity
+
+    folder = os.path.join(data_root, "sf0.01")
+    clean = trips.cleaned(spark, folder)
+    counted = clean.where(F.col("user_type").isin(1, 2, 3)).count()
+    hourly = station_activity.hourly_station_flow(clean)
+    dep, arr, net = hourly.agg(F.sum("departures"), F.sum("arrivals"), F.sum("net_inflow")).first()
+    assert dep == arr == counted and net == 0
+    per_station = {r.station_id: (r.d, r.a) for r in hourly.groupBy("station_id").agg(
+        F.sum("departures").alias("d"), F.sum("arrivals").alias("a")).collect()}
+    raw = trips.station_event_counts(clean).collect()
+    assert per_station == {
+        r.station_id: (r.departure1 + r.departure2 + r.departure3, r.arrival1 + r.arrival2 + r.arrival3) for r in raw
+    }
+    assert ridership.weekday_hour_trips(clean).agg(F.sum("trips")).first()[0] == counted
+    durations = ridership.run_trip_duration_by_district(spark, folder).agg(F.sum("trips")).first()[0]
+    kept = clean.where("user_type IN (1, 2) AND travel_time > 0 AND travel_time < 36000").count()
+    assert durations == kept
