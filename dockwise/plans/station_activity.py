@@ -67,24 +67,17 @@ def dock_reports(snapshots: DataFrame) -> DataFrame:
     return flat.distinct()
 
 
-def station_occupancy(flat: DataFrame) -> DataFrame:
-    """How full each station is over the snapshot series, from its dock counts.
-
-    ``flat`` holds the feed's readings with copies removed
-    (``dock_reports``).  A reading is a report when both the bike count and
-    the free-dock count are known and not negative.  Occupancy is bikes over
-    bikes plus free docks; a report with no usable dock has no occupancy.
-    Empty and full shares are the fractions of reports with no bike and no
-    free dock.  Stations with no countable report are absent.
-    """
-    readable = flat.where("dock_bikes >= 0 AND free_bases >= 0").selectExpr(
+def _occupancy(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Occupancy summary of the readable reports per ``keys``."""
+    readable = readings.where("dock_bikes >= 0 AND free_bases >= 0").selectExpr(
         "station_id",
         "snapshot_ts",
+        "hour(snapshot_ts) AS hour",
         "dock_bikes",
         "free_bases",
         "dock_bikes / nullif(dock_bikes + free_bases, 0) AS occupancy",
     )
-    return readable.groupBy("station_id").agg(
+    return readable.groupBy(*keys).agg(
         F.expr("CAST(count(1) AS BIGINT) AS reports"),
         F.expr("min(snapshot_ts) AS first_report"),
         F.expr("max(snapshot_ts) AS last_report"),
@@ -96,6 +89,28 @@ def station_occupancy(flat: DataFrame) -> DataFrame:
     )
 
 
+def station_occupancy(readings: DataFrame) -> DataFrame:
+    """How full each station is over the snapshot series, from its dock counts.
+
+    ``readings`` holds the feed's readings with copies removed
+    (``dock_reports``).  A reading is a report when both the bike count and
+    the free-dock count are known and not negative.  Occupancy is bikes over
+    bikes plus free docks; a report with no usable dock has no occupancy.
+    Empty and full shares are the fractions of reports with no bike and no
+    free dock.  Stations with no countable report are absent.
+    """
+    return _occupancy(readings, ["station_id"])
+
+
+def hourly_occupancy(readings: DataFrame) -> DataFrame:
+    """The occupancy summary per station and hour of day of the snapshot.
+
+    Same rules as ``station_occupancy``; it shows when in the day a station
+    tends to run empty or full.  At most 24 rows per station.
+    """
+    return _occupancy(readings, ["station_id", "hour"]).drop("first_report", "last_report")
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def run_hourly_station_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +121,10 @@ def run_station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_occupancy(dock_reports(tables.station_snapshots(spark, data_dir)))
 
 
+def run_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_occupancy(dock_reports(tables.station_snapshots(spark, data_dir)))
+
+
 # -- reference SQL (DuckDB, over views named as the input tables) ------------
 
 HOURLY_STATION_FLOW_SQL = f"""
@@ -121,11 +140,13 @@ SELECT CAST(station_id AS BIGINT) AS station_id, CAST(hour AS INTEGER) AS hour,
 FROM ends GROUP BY station_id, hour
 """
 
-STATION_OCCUPANCY_SQL = """
+_READINGS_SQL = """
 WITH flat AS (SELECT snapshot_ts, unnest(stations) AS s FROM station_snapshots),
 readings AS (SELECT DISTINCT CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, CAST(s.id AS BIGINT) AS station_id,
                     s.dock_bikes AS dock_bikes, s.free_bases AS free_bases FROM flat WHERE s.id IS NOT NULL),
-r AS (SELECT * FROM readings WHERE dock_bikes >= 0 AND free_bases >= 0)
+r AS (SELECT *, CAST(hour(snapshot_ts) AS INTEGER) AS hour FROM readings WHERE dock_bikes >= 0 AND free_bases >= 0)"""
+
+STATION_OCCUPANCY_SQL = f"""{_READINGS_SQL}
 SELECT station_id, CAST(count(*) AS BIGINT) AS reports,
        min(snapshot_ts) AS first_report, max(snapshot_ts) AS last_report,
        avg(dock_bikes) AS mean_dock_bikes, avg(free_bases) AS mean_free_bases,
@@ -134,3 +155,12 @@ SELECT station_id, CAST(count(*) AS BIGINT) AS reports,
        count(*) FILTER (WHERE free_bases = 0) / count(*) AS full_share
 FROM r GROUP BY station_id
 """
+
+HOURLY_OCCUPANCY_SQL = f"""{_READINGS_SQL}
+SELECT station_id, hour, CAST(count(*) AS BIGINT) AS reports,
+       avg(dock_bikes) AS mean_dock_bikes, avg(free_bases) AS mean_free_bases,
+       avg(dock_bikes / nullif(dock_bikes + free_bases, 0)) AS mean_occupancy,
+       count(*) FILTER (WHERE dock_bikes = 0) / count(*) AS empty_share,
+       count(*) FILTER (WHERE free_bases = 0) / count(*) AS full_share
+FROM r GROUP BY station_id, hour
+"""

@@ -263,3 +263,16 @@ def test_weekday_series_null_when_absent(spark):
     t = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (3, 3)], "user_type int, weekday int")
     got = {(r.weekday, r.user_type): r.trips for r in ridership.trips_by_weekday(t).collect()}
     assert got == {(1, 1): 1, (1, 2): None, (1, 3): None, (2, 1): 1, (2, 2): 1, (2, 3): None}
+
+
+def test_top_routes_ties_round_trips_and_unnamed_stations(spark):
+    t = _trips(spark, [(1, 1, 2), (1, 1, 2), (1, 3, 3), (1, 3, 3), (1, 2, 1), (1, 9, 1), (2, 2, 1), (2, 2, 1)])
+    names = spark.createDataFrame([(1, "Sol"), (2, "Prado"), (3, "Retiro")], "station_id bigint, name string")
+    got = [tuple(r) for r in flows.top_routes(t, names, user_type=1, k=3).orderBy("position").collect()]
+    assert got == [
+        (1, 1, "Sol", 2, "Prado", 2),
+        (2, 3, "Retiro", 3, "Retiro", 2),   # a round trip, tied on count, later by origin id
+        (3, 2, "Prado", 1, "Sol", 1),
+    ]
+    last = flows.top_routes(t, names, user_type=1, k=10).where("origin_id = 9").first()
+    assert last.origin_name is None and last.dest_name == "Sol"

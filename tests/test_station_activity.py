@@ -99,3 +99,19 @@ def test_dock_readings_drop_copies_and_elements_without_id(spark):
     snaps = spark.createDataFrame([one, one], SNAPSHOT_SCHEMA)  # the same snapshot delivered twice
     got = sorted(tuple(r) for r in station_activity.dock_reports(snaps).collect())
     assert got == [(ts, 1, 3, 7), (ts, 2, 0, 12)]
+
+
+def test_hourly_occupancy_splits_by_snapshot_hour(spark):
+    flat = spark.createDataFrame(
+        [
+            (dt.datetime(2019, 6, 1, 8, 0), 7, 0, 10),
+            (dt.datetime(2019, 6, 2, 8, 30), 7, 5, 5),
+            (dt.datetime(2019, 6, 1, 18, 0), 7, 10, 0),
+        ],
+        FLAT,
+    )
+    got = {r.hour: r for r in station_activity.hourly_occupancy(flat).collect()}
+    assert set(got) == {8, 18}
+    assert got[8].reports == 2 and got[8].mean_occupancy == pytest.approx(0.25)
+    assert got[8].empty_share == pytest.approx(0.5)
+    assert got[18].full_share == pytest.approx(1.0)
