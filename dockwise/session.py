@@ -25,21 +25,24 @@ def workspace(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Written tables, streaming checkpoints and lineage cuts go there, because
-    every executor can reach it.  In local mode a fresh temporary folder is
-    taken when the setting is missing; on a cluster the setting is required.
+    every executor can reach it.  When the setting is missing, the session's
+    checkpoint folder is used if one was set with ``setCheckpointDir``; in
+    local mode a fresh temporary one is taken (the setting itself cannot be
+    changed on a running session).  On a cluster the setting is required.
     """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    sc = spark.sparkContext
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set: name a folder that every executor shares"
             )
-        folder = tempfile.mkdtemp(prefix="dockwise-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dockwise-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
