@@ -21,6 +21,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with the settings the jobs are written for (``RECOMMENDED_CONF``)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def workspace(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 

@@ -76,3 +76,12 @@ def test_points_and_head_tail(spark):
     assert (p.point.x, p.point.y, p.srid) == (3.0, 40.0, 4326)
     assert [r.id for r in head_tail(df, [F.col("id")], 3).collect()] == [0, 1, 2]
     assert [r.id for r in head_tail(df, [F.col("id")], 3, tail=True).collect()] == [7, 8, 9]
+
+
+def test_recommended_settings_reach_the_session(spark):
+    from pyspark.sql import SparkSession
+
+    from dockwise.session import RECOMMENDED_CONF, recommended
+
+    session = recommended(SparkSession.builder).getOrCreate()
+    assert {k: session.conf.get(k) for k in RECOMMENDED_CONF} == RECOMMENDED_CONF
