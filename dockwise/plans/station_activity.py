@@ -9,6 +9,8 @@ hour), so the only large shuffles carry partial counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from dockwise.sources import tables
 COUNTED_USER_TYPES = (1, 2, 3)
 
 
-def hourly_station_flow(trips: DataFrame, user_types=COUNTED_USER_TYPES) -> DataFrame:
+def hourly_station_flow(trips: DataFrame, user_types: Sequence[int] = COUNTED_USER_TYPES) -> DataFrame:
     """Departures, arrivals and net inflow per station and hour of departure.
 
     The extracts carry only the departure hour, so a trip's arrival is
