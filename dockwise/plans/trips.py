@@ -113,11 +113,14 @@ def trip_quarantine(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_
 def dedupe_trip_extracts(extracts: DataFrame) -> DataFrame:
     """One raw row per trip record id.
 
-    Rows sharing an id are copies, so any one may stay.  The de-duplication
-    aggregates partially inside each task before the shuffle, so a trip
-    exported many times sends at most one row per task.
+    Rows sharing an id are identical copies, so removing repeated whole rows
+    leaves one row per id.  Grouping on the plain columns is a hash
+    aggregation (keeping the first value per id would need a sort-based one
+    over the whole table), and it combines copies inside each task before
+    the shuffle, so a trip exported many times sends at most one row per
+    task.
     """
-    return extracts.dropDuplicates(["trip_oid"]).select(*RAW_COLUMNS)
+    return extracts.select(*RAW_COLUMNS).distinct()
 
 
 EVENT_SERIES = ("departure1", "arrival1", "departure2", "arrival2", "departure3", "arrival3")
