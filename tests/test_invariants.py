@@ -65,3 +65,13 @@ def test_hourly_matrix_and_duration_totals_match_trip_counts(spark, data_root):
     durations = ridership.run_trip_duration_by_district(spark, folder).agg(F.sum("trips")).first()[0]
     kept = clean.where("user_type IN (1, 2) AND travel_time > 0 AND travel_time < 36000").count()
     assert durations == kept
+
+
+def test_hourly_district_flows_add_up_to_the_daily_flows(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    by_hour = flows.run_district_flows_by_hour(spark, folder)
+    summed = {(r.origin_district, r.dest_district): r.t for r in
+              by_hour.groupBy("origin_district", "dest_district").agg(F.sum("trips").alias("t")).collect()}
+    daily = {(r.origin_district, r.dest_district): r.trips for r in flows.run_district_flows(spark, folder).collect()}
+    assert summed == daily
+    assert by_hour.where("hour < 0 OR hour > 23").count() == 0
