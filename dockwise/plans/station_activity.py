@@ -1,10 +1,11 @@
 """Station activity over time: hourly departures and arrivals, and dock occupancy.
 
-Both jobs answer the rebalancing question "where and when do stations run
+These jobs answer the rebalancing question "where and when do stations run
 empty or full".  The hourly flow reads the trips once and counts both ends
-of every trip in one aggregation; the occupancy reads the feed's own dock
-counts over every snapshot.  Each output holds one row per station (and
-hour), so the only large shuffles carry partial counts.
+of every trip in one aggregation; the occupancy jobs read the feed's own
+dock counts over every snapshot, overall and per hour of day.  Each output
+holds one row per station (and hour); the trip-side shuffles carry partial
+counts, and the feed-side one removes repeated readings.
 """
 
 from __future__ import annotations
