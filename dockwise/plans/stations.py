@@ -125,6 +125,11 @@ def newest_station_count(snapshots: DataFrame) -> DataFrame:
     return newest_snapshot(snapshots).selectExpr("max(size(stations)) AS stations")
 
 
+def station_list_bound(snapshots: DataFrame) -> int:
+    """Rows of the newest station list (0 when empty), checked before a lookup drawn from it is broadcast."""
+    return newest_station_count(snapshots).first()["stations"] or 0
+
+
 def latest_stations(snapshots: DataFrame) -> DataFrame:
     """Stations of the newest snapshot: id, address, number, name, docks, coordinates.
 
