@@ -85,3 +85,23 @@ def test_recommended_settings_reach_the_session(spark):
 
     session = recommended(SparkSession.builder).getOrCreate()
     assert {k: session.conf.get(k) for k in RECOMMENDED_CONF} == RECOMMENDED_CONF
+
+
+def test_ranking_operators_equal_a_plain_sort(spark):
+    import random
+
+    from dockwise.operators.ranking import head_tail, page, top_k
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice([None, 1, 2, 2, 3, 5])) for i in range(60)]  # nulls and ties
+    df = spark.createDataFrame(rows, "id int, v int").repartition(4)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    expected = [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
+    for offset, limit in ((0, 5), (7, 10), (55, 10), (0, None), (12, None)):
+        got = [(r.position, r.id) for r in page(df, order, offset, limit).orderBy("position").collect()]
+        want = expected[offset:] if limit is None else expected[offset:offset + limit]
+        assert got == list(zip(range(offset + 1, offset + 1 + len(want)), want))
+    assert [r.id for r in top_k(df, order, 8).orderBy("position").collect()] == expected[:8]
+    by_id = [F.col("id")]
+    assert [r.id for r in head_tail(df, by_id, 6).collect()] == list(range(6))
+    assert [r.id for r in head_tail(df, by_id, 6, tail=True).collect()] == list(range(54, 60))
