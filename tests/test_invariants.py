@@ -75,3 +75,15 @@ def test_hourly_district_flows_add_up_to_the_daily_flows(spark, data_root):
     daily = {(r.origin_district, r.dest_district): r.trips for r in flows.run_district_flows(spark, folder).collect()}
     assert summed == daily
     assert by_hour.where("hour < 0 OR hour > 23").count() == 0
+
+
+def test_flat_snapshots_land_in_their_day_folders(spark, data_root):
+    from dockwise.session import fresh_path
+
+    folder = os.path.join(data_root, "odd")
+    flat = stations.flatten_snapshots(tables.station_snapshots(spark, folder))
+    path = fresh_path(spark, "flat_snapshots_test")
+    stations.write_flat_snapshots(flat, path)
+    written = spark.read.parquet(path)
+    assert written.where("to_date(snapshot_ts) != snapshot_day").count() == 0
+    assert sorted(stations.read_flat_snapshots(spark, path).collect()) == sorted(flat.collect())
