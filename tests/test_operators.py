@@ -105,3 +105,19 @@ def test_ranking_operators_equal_a_plain_sort(spark):
     by_id = [F.col("id")]
     assert [r.id for r in head_tail(df, by_id, 6).collect()] == list(range(6))
     assert [r.id for r in head_tail(df, by_id, 6, tail=True).collect()] == list(range(54, 60))
+
+
+def test_profile_keeps_every_column_on_empty_input_and_sketches_agree(spark):
+    from dockwise.operators.profiling import profile_columns
+
+    empty = spark.createDataFrame([], "a bigint, b string")
+    got = {r.column_name: tuple(r)[1:] for r in profile_columns(empty, with_type=True).collect()}
+    assert got == {"a": ("bigint", 0, None, None, None, None, None, None),
+                   "b": ("string", 0, None, None, None, None, None, None)}
+    df = spark.createDataFrame([(v, None if v % 3 else "x") for v in range(1, 10)] + [(None, "y")], "a bigint, b string")
+    exact = {r.column_name: r for r in profile_columns(df).collect()}
+    approx = {r.column_name: r for r in profile_columns(df, approx_accuracy=10000).collect()}
+    assert (exact["a"].nulls, exact["a"].min, exact["a"].median, exact["a"].mean, exact["a"].max) == (1, 1.0, 5.0, 5.0, 9.0)
+    assert (exact["a"].q1, exact["a"].q3) == (3.0, 7.0)
+    assert exact["b"].nulls == approx["b"].nulls == 6 and exact["b"].min is None
+    assert (approx["a"].nulls, approx["a"].min, approx["a"].median, approx["a"].max) == (1, 1.0, 5.0, 9.0)
