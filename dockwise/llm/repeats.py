@@ -178,11 +178,13 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     windows = written(
         rows.mapInArrow(partial(likely_windows, shared=bitmap), f"{key}, at int, code bigint, proof int"), "windows"
     )
-    earliest = (
+    # Written, so that both sides of the join are plain shuffles and Spark can split a passage that stands everywhere.
+    earliest = written(
         windows.groupBy("code", "proof")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low < high")
-        .drop("high")
+        .drop("high"),
+        "earliest-windows",
     )
     places = written(
         windows.join(earliest, ["code", "proof"]).where("doc_id > low").groupBy("doc_id").agg(F.collect_set("at").alias("places")),
