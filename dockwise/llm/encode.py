@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from dockwise.session import table_path
 
 SPACE = "▁"
-KEPT_WORDS = 400_000  # words whose ids a task remembers
+KEPT_WORDS = 800_000  # words whose ids a worker remembers
 MODEL = "piece_bpe_32k.model"
 
 
@@ -43,18 +43,24 @@ class Pieces(dict):
         self.all = pieces
         self.bytes = {int(t[3:5], 16): i for i, (t, _, _) in enumerate(pieces) if len(t) == 6 and t.startswith("<0x")}
         own = set(self.bytes.values())
-        self.ids = {t: i for i, (t, _, usable) in enumerate(pieces) if usable and i not in own}
-        if any(SPACE in t.lstrip(SPACE) for t in self.ids) or len(self.bytes) < 256:
+        texts = {t: (i, score) for i, (t, score, usable) in enumerate(pieces) if usable and i not in own}
+        if any(SPACE in t.lstrip(SPACE) for t in texts) or len(self.bytes) < 256:
             raise ValueError("the vocabulary needs byte pieces, and spaces only at the front of pieces")
-        self.scores = [s for _, s, _ in pieces]
-        self.longest = max(map(len, self.ids))
-        self.unknown = min(self.scores) - 10.0
+        # Letter by letter: what can follow, and the id and score of the piece read so far (-1: not one yet).
+        self.letters: dict = {}
+        for text, (number, score) in sorted(texts.items()):  # beginnings come before what they begin
+            level = self.letters
+            for letter in text[:-1]:
+                level = level.setdefault(letter, ({}, -1, 0.0))[0]
+            level[text[-1]] = (level[text[-1]][0] if text[-1] in level else {}, number, score)
+        self.longest = max(map(len, texts))
+        self.unknown = min(score for _, score, _ in pieces) - 10.0
         self.parts = [
             bytes([int(t[3:5], 16)]) if i in own else t.replace(SPACE, " ").encode() for i, (t, _, _) in enumerate(pieces)
         ]
 
     def __reduce__(self):
-        return Pieces, (self.all,)
+        return restored, (self.all,)
 
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
@@ -69,49 +75,61 @@ class Pieces(dict):
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """The ids of ``text``, in the lists in which they become final."""
-        ids, scores, longest, get = self.ids, self.scores, self.longest, self.ids.get
+        letters, longest, size = self.letters, self.longest, len(text)
+        low, unknown, spare = float("-inf"), self.unknown, 4 * self.longest
         base = 0  # boundary up to which ids are final
-        best, back, piece = [0.0], [0], [-1]  # by position from base on
-        for end in range(1, len(text) + 1):
-            top, came, used = None, 0, -1
-            for start in range(max(base, end - longest), end):
-                number = get(text[start:end])
-                if number is None:
-                    if start < end - 1:
-                        continue
-                    score = best[start - base] + self.unknown
-                else:
-                    score = best[start - base] + scores[number]
-                if top is None or score > top:
-                    top, came, used = score, start, -1 if number is None else number
-            best.append(top)
-            back.append(came)
-            piece.append(used)
-            if end == len(text):
-                alive = {end}
-            elif end - base >= 2 * longest and end % longest == 0:
-                alive = set(range(end - longest + 1, end + 1))
+        # By position from base on: best score, where its last piece begins, and that piece (-1: unknown character).
+        best = [low] * (min(size, spare) + 1)
+        back, piece = [0] * len(best), [-1] * len(best)
+        best[0] = 0.0
+        for start in range(size):
+            at = start - base
+            if at >= 2 * longest and at % longest == 0:
+                # A path goes on from here or has a piece that reaches over this position.
+                alive = {start, *(back[i] for i in range(at + 1, min(at + longest, len(best))) if best[i] > low)}
+                while len(alive) > 1:  # follow the paths back to where they meet
+                    last = max(alive)
+                    alive.remove(last)
+                    alive.add(back[last - base])
+                meet = alive.pop()
+                if meet > base:
+                    yield self.path(text, base, meet, back, piece)
+                    cut = meet - base
+                    best, back, piece, base = best[cut:], back[cut:], piece[cut:], meet
+                    at = start - base
+                # Room up to the next look back.
+                more = min(max(at + 2 * longest, spare), size - base) + 1 - len(best)
+                best += [low] * more
+                back += [0] * more
+                piece += [-1] * more
+            score, level, end = best[at], letters, at
+            for letter in text[start : start + longest]:
+                step = level.get(letter)
+                if step is None:
+                    break
+                level, number, gain = step
+                end += 1
+                if number >= 0:
+                    gain += score
+                    if gain > best[end]:
+                        best[end], back[end], piece[end] = gain, start, number
+            if score + unknown > best[at + 1] and letters.get(text[start], (0, -1))[1] < 0:
+                best[at + 1], back[at + 1], piece[at + 1] = score + unknown, start, -1
+        if size > base:
+            yield self.path(text, base, size, back, piece)
+
+    def path(self, text: str, base: int, at: int, back: list[int], piece: list[int]) -> list[int]:
+        """Ids of the best path from ``base`` to ``at``."""
+        final = []
+        while at > base:
+            number, start = piece[at - base], back[at - base]
+            if number < 0:
+                raw = text[start:at].encode("utf-8", "surrogateescape")
+                final.extend(self.bytes[b] for b in reversed(raw))
             else:
-                continue
-            while len(alive) > 1:  # follow the paths back to where they meet
-                last = max(alive)
-                alive.remove(last)
-                alive.add(back[last - base])
-            meet = at = alive.pop()
-            if meet == base:
-                continue
-            final = []
-            while at > base:
-                number, start = piece[at - base], back[at - base]
-                if number < 0:
-                    raw = text[start:at].encode("utf-8", "surrogateescape")
-                    final.extend(self.bytes[b] for b in reversed(raw))
-                else:
-                    final.append(number)
-                at = start
-            yield final[::-1]
-            cut = meet - base
-            best, back, piece, base = best[cut:], back[cut:], piece[cut:], meet
+                final.append(number)
+            at = start
+        return final[::-1]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
@@ -144,6 +162,18 @@ class Pieces(dict):
         return b"".join(map(self.parts.__getitem__, ids.tolist()))[1:]
 
 
+WORKER: dict[int, Pieces] = {}
+
+
+def restored(pieces: list[tuple[str, float, bool]]) -> Pieces:
+    """The worker's own copy of a vocabulary, so that its tasks share the words they have encoded."""
+    key = hash(tuple(pieces))
+    if key not in WORKER:
+        WORKER.clear()
+        WORKER[key] = Pieces(pieces)
+    return WORKER[key]
+
+
 def encode_batches(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, batch.num_rows, 500):
