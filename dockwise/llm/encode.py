@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from dockwise.session import table_path
 
 SPACE = "▁"
-KEPT_WORDS = 800_000  # words whose ids a worker remembers
+KEPT_WORDS = 150_000  # words after which a worker begins to forget those it has not met again
 MODEL = "piece_bpe_32k.model"
 
 
@@ -40,6 +40,7 @@ class Pieces(dict):
     def __init__(self, pieces: list[tuple[str, float, bool]]):
         """``pieces``: (text, score, usable) by id; byte pieces are named ``<0x..>``."""
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.all = pieces
         self.bytes = {int(t[3:5], 16): i for i, (t, _, _) in enumerate(pieces) if len(t) == 6 and t.startswith("<0x")}
         own = set(self.bytes.values())
@@ -132,10 +133,13 @@ class Pieces(dict):
         return final[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        out = np.array([i for part in self.stream(SPACE + word) for i in part], np.int32).tobytes()
+        out = self.older.get(word)
+        if out is None:
+            out = np.array([i for part in self.stream(SPACE + word) for i in part], np.int32).tobytes()
         if len(word) <= 64:
+            if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
+                self.clear()
             self[word] = out
         return out
 
