@@ -9,7 +9,7 @@ from dockwise.llm.tables import written
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges`` (a, b): the smallest node it is linked to.
+    """(node, root): the smallest node each node of ``edges`` (a, b) is linked to, but for those that are it themselves.
 
     Every round first ties each node's larger neighbours to the smallest
     neighbour, then each node's smaller ones, so paths shorten

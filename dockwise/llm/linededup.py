@@ -32,7 +32,7 @@ from dockwise.llm.wordhash import chunks
 from dockwise.session import table_path
 
 MIN_DOCUMENTS = 10
-PROBE_BYTES = 16 << 20  # text whose lines probe the index together
+PROBE_BYTES = 4 << 20  # text whose lines probe the index together
 
 
 def keys(lines: list[bytes]) -> np.ndarray:
