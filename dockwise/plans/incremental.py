@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise.operators.joins import MAX_BROADCAST_ROWS
 from dockwise.plans.trips import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, clean_trips
+from dockwise.session import if_written
 
 LOG_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("load_id", T.StringType())]
@@ -29,15 +29,8 @@ TABLE_SCHEMA = T.StructType([*CLEAN_TRIP_SCHEMA.fields, T.StructField("load_id",
 
 def load_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Committed loads: one row per loaded source file."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).json(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
-
-
-def loaded_files(spark: SparkSession, log_path: str) -> set[str]:
-    """Names of the files already loaded (one small row per file)."""
-    return {r.source_file for r in load_log(spark, log_path).select("source_file").distinct().collect()}
+    log = if_written(lambda: spark.read.schema(LOG_SCHEMA).json(log_path))
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
 
 def stage_files(arriving: DataFrame, files: list[str], table_path: str) -> str:
@@ -64,10 +57,10 @@ def load_extract_files(spark: SparkSession, arriving: DataFrame, table_path: str
     """Load the files of ``arriving`` that are not loaded yet; return their names.
 
     ``arriving`` holds raw extract rows of one or more files, identified by
-    ``source_file``; only the distinct file names reach the driver.
+    ``source_file``; only the names of new files reach the driver.
     """
-    offered = {r.source_file for r in arriving.select("source_file").distinct().collect()}
-    new = sorted(offered - loaded_files(spark, log_path))
+    offered = arriving.select("source_file").distinct()
+    new = sorted(r.source_file for r in offered.join(load_log(spark, log_path), "source_file", "left_anti").collect())
     if new:
         load_id = stage_files(arriving, new, table_path)
         commit_load(spark, log_path, new, load_id)
@@ -83,9 +76,8 @@ def read_loaded_trips(spark: SparkSession, table_path: str, log_path: str) -> Da
     lookup bound, otherwise the semi-join shuffles.
     """
     committed = load_log(spark, log_path).select("load_id").distinct()
-    try:
-        table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-    except AnalysisException:
+    table = if_written(lambda: spark.read.schema(TABLE_SCHEMA).parquet(table_path))
+    if table is None:
         return spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
     side = F.broadcast(committed) if committed.count() <= MAX_BROADCAST_ROWS else committed
     return table.join(side, "load_id", "left_semi").select(*CLEAN_TRIP_COLUMNS)

@@ -77,10 +77,14 @@ PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields]
 DISTRICT_BAND_DEG = 0.005
 
 
+# Decimal text; a cast alone would also read suffixes and hexadecimal ('40.4d', '0x1p3').
+DECIMAL_TEXT = "^ *[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)? *$"
+
+
 def decimal_degrees_sql(text: str) -> str:
-    """Coordinate text as a finite double; null when null or not a number."""
+    """Coordinate text as a finite double; null when null or not a decimal number."""
     d = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN NOT isnan({d}) AND abs({d}) != double('infinity') THEN {d} END"
+    return f"CASE WHEN {text} RLIKE '{DECIMAL_TEXT}' AND abs({d}) != double('infinity') THEN {d} END"
 
 
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:

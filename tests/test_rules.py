@@ -276,3 +276,10 @@ def test_top_routes_ties_round_trips_and_unnamed_stations(spark):
     ]
     last = flows.top_routes(t, names, user_type=1, k=10).where("origin_id = 9").first()
     assert last.origin_name is None and last.dest_name == "Sol"
+
+
+def test_coordinates_are_decimal_text_only(spark):
+    texts = ["40.4", " -3.7 ", "4e1", "40.4d", "0x1p3", "NaN", "Infinity", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.selectExpr(stations.decimal_degrees_sql("t")).collect()]
+    assert got == [40.4, -3.7, 40.0, None, None, None, None, None, None]

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from dockwise.plans import stations, trips
 from dockwise.sources.schemas import FEED_STATION_SCHEMA, SNAPSHOT_SCHEMA, TRIP_EXTRACT_SCHEMA
-from dockwise.streaming import latest, traffic
+from dockwise.streaming import latest, traffic, versioned
 
 
 def _dirs(scratch, *names):
@@ -56,3 +56,14 @@ def test_latest_stream_ignores_late_and_repeated_snapshots(spark, scratch):
     assert sorted(latest.read_latest_station_table(spark, table).collect()) == sorted(
         stations.latest_stations(batch).collect())
     assert T.StructType(FEED_STATION_SCHEMA.fields)
+
+
+def test_unfinished_version_is_not_read(spark, scratch):
+    (table,) = _dirs(scratch, "table")
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    versioned.write_version(spark.range(10), table, 4)
+    # What a stopped write of a newer batch leaves behind: some rows, no record.
+    spark.range(3).write.parquet(versioned.version_path(table, 5, "zzzz"))
+    assert versioned.read_latest_version(spark, table, schema).count() == 10
+    versioned.write_version(spark.range(7), table, 5)
+    assert versioned.read_latest_version(spark, table, schema).count() == 7
