@@ -191,4 +191,4 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
     """``documents`` without those that benchmark passages make up a twentieth of, or more."""
     found = contamination(documents, spark.read.parquet(table_path(data_dir, "benchmark")))
     bad = written(found.where(CONTAMINATED).select(F.col("doc_id").alias("contaminated_id")).distinct(), "contaminated")
-    return documents.join(bad, F.expr("doc_id <=> contaminated_id"), "left_anti")
+    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["contaminated_id"]), "left_anti")

@@ -139,4 +139,4 @@ def drop_rejected(spark: SparkSession, documents: DataFrame, data_dir: str) -> D
     rejected = written(
         judged(documents).where("NOT kept").select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected"
     )
-    return documents.join(rejected, F.expr("doc_id <=> rejected_id"), "left_anti")
+    return documents.join(rejected, documents["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")

@@ -18,9 +18,9 @@ Whole copies of a text are recognised by the name of the text.
 
 Words are separated by white space and otherwise unchanged.  A null text has
 no words.  Texts under 50 words lose nothing.  Rows repeated under one
-``doc_id`` are copies of one document and do not remove one another; a null
-``doc_id`` is smaller than no other and loses nothing.  Other columns are
-ignored.
+``doc_id`` belong to one document and do not remove one another's words, also
+if their texts differ; a null ``doc_id`` is smaller than no other and loses
+nothing.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -93,6 +93,7 @@ def named_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(begin, len(run)),
+                    batch.column(2).slice(begin, len(run)),
                     pa.array(n_words.astype(np.int64)),
                     pa.array([int.from_bytes(w.digest()[:8], "big", signed=True) for w in whole]),
                     pa.array([w.hexdigest() for w in whole]),
@@ -100,12 +101,12 @@ def named_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.array(np.searchsorted(low, words.first).astype(np.int32)), pa.array(code.view(np.int64))
                     ),
                 ],
-                names=["doc_id", "n_words", "name", "digest", "names"],
+                names=["doc_id", "version", "n_words", "name", "digest", "names"],
             )
 
 
 def likely_windows(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, code, proof) of windows in which every decided name is a shared one."""
+    """(doc_id, version, at, code, proof) of windows in which every decided name is a shared one."""
     for batch in batches:
         for begin, run in chunks(batch.column(1).to_pylist()):
             words = words_of(run, SPACED)
@@ -121,26 +122,27 @@ def likely_windows(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Ite
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(doc + begin)),
+                    batch.column(2).take(pa.array(doc + begin)),
                     pa.array((at - words.first[doc]).astype(np.int32)),
                     pa.array(grams(words.codes, WINDOW)[at].view(np.int64)),
                     pa.array((proof[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ],
-                names=["doc_id", "at", "code", "proof"],
+                names=["doc_id", "version", "at", "code", "proof"],
             )
 
 
 def flagged(batches: Iterator[pa.RecordBatch], changed: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows whose ``doc_id`` code may be among the changed documents."""
     for batch in batches:
-        keep = may_hold(changed, batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64))
-        yield batch.filter(pa.array(keep)).select([0, 1])
+        keep = may_hold(changed, batch.column(3).to_numpy(zero_copy_only=False).view(np.uint64))
+        yield batch.filter(pa.array(keep)).select([0, 1, 2])
 
 
 def without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n_removed, text) with the words of the listed windows taken out."""
+    """(doc_id, version, n_removed, text) with the words of the listed windows taken out."""
     for batch in batches:
         removed, kept = [], []
-        for text, places in zip(batch.column(1), batch.column(2)):
+        for text, places in zip(batch.column(2), batch.column(3)):
             words = text.as_py().split()
             change = np.zeros(len(words) + 1, np.int64)
             at = places.values.to_numpy(zero_copy_only=False)
@@ -150,21 +152,22 @@ def without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             removed.append(int(gone.sum()))
             kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_removed", "text"],
+            [batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
+            names=["doc_id", "version", "n_removed", "text"],
         )
 
 
 def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is left of each document, as two tables.
 
-    The first has every document: doc_id, n_words, digest (SHA-256 of its
-    words joined by one space) and copied, which says that the whole text is
-    a repeat.  The second has the documents that lose a part: doc_id,
-    n_removed and the remaining text.
+    The first has every document: doc_id, version (a code of the text), n_words,
+    digest (SHA-256 of its words joined by one space) and copied, which says
+    that the whole text is a repeat.  The second has the documents that lose a
+    part: doc_id, version, n_removed and the remaining text.
     """
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    key = f"doc_id {dict(rows.dtypes)['doc_id']}"
+    text = F.col("text").cast("binary")
+    rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
+    key = f"doc_id {dict(rows.dtypes)['doc_id']}, version bigint"
     texts = written(
         rows.mapInArrow(named_texts, f"{key}, n_words bigint, name bigint, digest string, names array<bigint>"), "named-texts"
     )
@@ -187,20 +190,20 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "earliest-windows",
     )
     places = written(
-        windows.join(earliest, ["code", "proof"]).where("doc_id > low").groupBy("doc_id").agg(F.collect_set("at").alias("places")),
+        windows.join(earliest, ["code", "proof"]).where("doc_id > low").groupBy("doc_id", "version").agg(F.collect_set("at").alias("places")),
         "repeated-windows",
     )
     first = texts.groupBy("name", "n_words").agg(F.min("doc_id").alias("low"))
     every = texts.join(first, ["name", "n_words"]).selectExpr(
-        "doc_id", "n_words", "digest", f"coalesce(doc_id > low AND n_words >= {WINDOW}, false) AS copied"
+        "doc_id", "version", "n_words", "digest", f"coalesce(doc_id > low AND n_words >= {WINDOW}, false) AS copied"
     )
     changed = bitmap_of(places.selectExpr("xxhash64(doc_id) AS code"), "code", DOCUMENT_BITS)
     parts = (
-        rows.withColumn("code", F.xxhash64("doc_id"))
+        rows.select("doc_id", "version", "text", F.xxhash64("doc_id").alias("code"))
         .mapInArrow(partial(flagged, changed=changed), f"{key}, text binary")
-        .join(places, "doc_id")
+        .join(places, ["doc_id", "version"])
         .mapInArrow(without_windows, f"{key}, n_removed bigint, text binary")
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["doc_id", "version"])
     )
     return every, parts
 
@@ -208,8 +211,8 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, those in repeated passages, and a digest of the rest."""
     every, parts = without_repeats(spark.read.parquet(table_path(data_dir, "documents")))
-    parts = parts.selectExpr("doc_id AS part_id", "n_removed", "sha2(text, 256) AS kept")
-    return every.join(parts, F.expr("doc_id = part_id"), "left").selectExpr(
+    parts = parts.selectExpr("doc_id", "version", "n_removed", "sha2(text, 256) AS kept")
+    return every.join(parts, ["doc_id", "version"], "left").selectExpr(
         "doc_id",
         "n_words",
         "CASE WHEN copied THEN n_words ELSE coalesce(n_removed, 0L) END AS n_removed",

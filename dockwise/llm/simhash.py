@@ -166,4 +166,4 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
     extra = written(
         found.where("NOT (doc_id <=> component_id)").select(F.col("doc_id").alias("extra_id")).distinct(), "near-copies"
     )
-    return documents.join(extra, F.expr("doc_id <=> extra_id"), "left_anti")
+    return documents.join(extra, documents["doc_id"].eqNullSafe(extra["extra_id"]), "left_anti")

@@ -242,3 +242,19 @@ def test_repeated_rows_stay(spark, tmp_path):
     assert [r["n_removed"] for r in repeats.run_without_repeats(spark, folder).collect()] == [0] * 4
     for stage in (quality.drop_rejected, simhash.drop_near_duplicates, decontaminate.drop_contaminated):
         assert stage(spark, twice, folder).count() == 4
+
+
+def test_different_texts_under_one_id_are_judged_by_themselves(spark, tmp_path):
+    shared = prose(7, 60)
+    rows = [(1, " ".join(shared)), (2, " ".join([*prose(8, 300), *shared])), (2, " ".join([*shared, "end"])), (2, "short")]
+    folder = saved(str(tmp_path), documents=spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in repeats.run_without_repeats(spark, folder).collect())
+    assert found == [(1, 60, 0), (2, 1, 0), (2, 61, 60), (2, 360, 60)]
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    docs = documents(spark).withColumnsRenamed({"code": "rejected_id", "kept": "extra_id", "row": "contaminated_id"})
+    folder = saved(str(tmp_path), benchmark=spark.createDataFrame([("a", " ".join(prose(2, 60)))], "item_id string, text string"))
+    for stage in (quality.drop_rejected, simhash.drop_near_duplicates, decontaminate.drop_contaminated):
+        left = stage(spark, docs, folder)
+        assert left.columns == docs.columns and 0 < left.count() < docs.count()
