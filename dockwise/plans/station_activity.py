@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.plans import trips as trip_plans
+from dockwise.plans.stations import INGEST_STATION_SNAPSHOTS_SQL, LATEST_STATIONS_SQL, flatten_snapshots, latest_stations
 from dockwise.plans.trips import CLEAN_TRIPS_SQL
 from dockwise.sources import tables
 
 # User types counted at stations: annual members, occasional passes, employees.
 COUNTED_USER_TYPES = (1, 2, 3)
 
+# Share of an hour's readings without bikes (or free docks) from which a station is at risk.
+MIN_RISK_SHARE = 0.05
+
 
 def hourly_station_flow(trips: DataFrame, user_types: Sequence[int] = COUNTED_USER_TYPES) -> DataFrame:
     """Departures, arrivals and net inflow per station and hour of departure.
@@ -114,6 +118,36 @@ def hourly_occupancy(readings: DataFrame) -> DataFrame:
     return _occupancy(readings, ["station_id", "hour"]).drop("first_report", "last_report")
 
 
+def rebalancing_watchlist(
+    flow: DataFrame, readings: DataFrame, stations: DataFrame, min_share: float = MIN_RISK_SHARE
+) -> DataFrame:
+    """Stations and hours of day at risk of running out of bikes or of free docks.
+
+    A station is at risk of being empty in an hour when more trips leave than
+    arrive and it had no bike in at least ``min_share`` of that hour's
+    readings; full is the same with arrivals and free docks.  Readings with an
+    unknown count are left out of that share.  Both sides are added up per
+    station and hour before they meet.
+    """
+    shares = readings.groupBy("station_id", F.expr("hour(snapshot_ts) AS hour")).agg(
+        F.expr("count_if(dock_bikes = 0) / nullif(count(dock_bikes), 0) AS empty_share"),
+        F.expr("count_if(free_bases = 0) / nullif(count(free_bases), 0) AS full_share"),
+    )
+    risk = (
+        f"CASE WHEN net_inflow < 0 AND empty_share >= {float(min_share)!r}D THEN 'empty' "
+        f"WHEN net_inflow > 0 AND full_share >= {float(min_share)!r}D THEN 'full' END AS risk"
+    )
+    return (
+        flow.join(shares, ["station_id", "hour"])
+        .selectExpr("*", risk)
+        .where("risk IS NOT NULL")
+        .join(stations.select("station_id", "name"), "station_id", "left")
+        .select(
+            "station_id", "name", "hour", "risk", "departures", "arrivals", "net_inflow", "empty_share", "full_share"
+        )
+    )
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def run_hourly_station_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +162,13 @@ def run_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_occupancy(dock_reports(tables.station_snapshots(spark, data_dir)))
 
 
+def run_rebalancing_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshots = tables.station_snapshots(spark, data_dir)
+    return rebalancing_watchlist(
+        run_hourly_station_flow(spark, data_dir), flatten_snapshots(snapshots), latest_stations(snapshots)
+    )
+
+
 # -- reference SQL (DuckDB, over views named as the input tables) ------------
 
 HOURLY_STATION_FLOW_SQL = f"""
@@ -167,3 +208,18 @@ SELECT station_id, hour, CAST(count(*) AS BIGINT) AS reports,
        count(*) FILTER (WHERE free_bases = 0) / count(*) AS full_share
 FROM r GROUP BY station_id, hour
 """
+
+REBALANCING_WATCHLIST_SQL = f"""
+WITH flow AS ({HOURLY_STATION_FLOW_SQL}), latest AS ({LATEST_STATIONS_SQL}), flat AS ({INGEST_STATION_SNAPSHOTS_SQL}),
+shares AS (
+  SELECT station_id, hour(snapshot_ts) AS hour,
+         avg(CASE WHEN dock_bikes = 0 THEN 1.0 WHEN dock_bikes IS NOT NULL THEN 0.0 END) AS empty_share,
+         avg(CASE WHEN free_bases = 0 THEN 1.0 WHEN free_bases IS NOT NULL THEN 0.0 END) AS full_share
+  FROM flat GROUP BY ALL
+)
+SELECT f.station_id, l.name, f.hour, CASE WHEN net_inflow < 0 THEN 'empty' ELSE 'full' END AS risk,
+       departures, arrivals, net_inflow, empty_share, full_share
+FROM flow f JOIN shares s ON s.station_id = f.station_id AND s.hour = f.hour
+LEFT JOIN latest l ON l.station_id = f.station_id
+WHERE (net_inflow < 0 AND empty_share >= {MIN_RISK_SHARE}) OR (net_inflow > 0 AND full_share >= {MIN_RISK_SHARE})
+"""
