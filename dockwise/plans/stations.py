@@ -183,9 +183,9 @@ def station_profile(traffic: DataFrame, located: DataFrame) -> DataFrame:
     return traffic.join(located, "station_id", "left").select(*PROFILE_COLUMNS)
 
 
-def idle_stations(located: DataFrame, profile: DataFrame) -> DataFrame:
-    """Station ids of the station list that have no profile row."""
-    return located.select("station_id").subtract(profile.select("station_id"))
+def idle_stations(listed: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Station ids of the station list without a row in the station traffic, and so in the profile."""
+    return listed.select("station_id").subtract(traffic.select("station_id"))
 
 
 def unlocated_traffic_stations(traffic: DataFrame, located: DataFrame) -> DataFrame:
@@ -279,7 +279,8 @@ def run_reload_station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_idle_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return idle_stations(located(spark, data_dir), profile(spark, data_dir))
+    traffic = trip_plans.station_traffic(trip_plans.cleaned(spark, data_dir))
+    return idle_stations(latest_stations(tables.station_snapshots(spark, data_dir)), traffic)
 
 
 def run_unlocated_traffic_stations(spark: SparkSession, data_dir: str) -> DataFrame:

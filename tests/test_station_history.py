@@ -6,6 +6,8 @@ from datetime import datetime
 
 from dockwise.plans.station_activity import rebalancing_watchlist
 from dockwise.plans.station_history import station_history, station_outages
+from dockwise.plans.stations import idle_stations
+from dockwise.plans.trips import station_traffic
 
 
 def at(hour: int, minute: int = 0) -> datetime:
@@ -47,3 +49,10 @@ def test_watchlist_needs_both_signs(spark):
     names = spark.createDataFrame([(2, "b")], "station_id bigint, name string")
     found = rebalancing_watchlist(flow, readings, names, min_share=0.5).collect()
     assert list(map(tuple, found)) == [(1, None, 8, "empty", 5, 2, -3, 0.5, 0.0)]
+
+
+def test_stations_without_annual_departures_are_idle(spark):
+    listed = spark.createDataFrame([(1,), (2,), (3,), (4,)], "station_id bigint")
+    # 1 has an annual member's departure, 2 only an arrival, 3 only an occasional rider's departure.
+    trips = spark.createDataFrame([(1, 1, 2), (2, 3, 1)], "user_type int, origin_id bigint, dest_id bigint")
+    assert sorted(r[0] for r in idle_stations(listed, station_traffic(trips)).collect()) == [2, 3, 4]
