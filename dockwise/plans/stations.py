@@ -90,21 +90,23 @@ def decimal_degrees_sql(text: str) -> str:
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per (snapshot_ts, station id) over all reported stations.
 
-    Elements without an id are left out; a snapshot delivered twice gives its
-    rows once.  The de-duplication keeps the least full row per key, so the
-    choice is deterministic, and it aggregates partially in each task before
-    the shuffle, so repeated deliveries of one snapshot do not pile up in a
-    single task.
+    Snapshots of equal time are copies of one delivery, so copies are dropped
+    while a snapshot is still a single row, and each list is unpacked last.
+    Elements without an id are left out.  Of several elements with one id the
+    least is kept, so the choice is deterministic.
     """
-    flat = snapshots.selectExpr("snapshot_ts", "inline(stations)").where("id IS NOT NULL")
-    rest = FLAT_SNAPSHOT_COLUMNS[2:]
-    row = ", ".join(
-        f"'{c}', {decimal_degrees_sql(c) if c in ('latitude', 'longitude') else c}" for c in rest
-    )
+    fields = ", ".join(f"'{c}', s.{'id' if c == 'station_id' else c}" for c in FLAT_SNAPSHOT_COLUMNS[1:])
     return (
-        flat.groupBy("snapshot_ts", F.col("id").alias("station_id"))
-        .agg(F.expr(f"min(named_struct({row})) AS r"))
-        .selectExpr("snapshot_ts", "station_id", *[f"r.{c} AS {c}" for c in rest])
+        snapshots.groupBy("snapshot_ts")
+        .agg(F.min("stations").alias("reported"))
+        .selectExpr(
+            "snapshot_ts",
+            f"sort_array(transform(filter(reported, s -> s.id IS NOT NULL), s -> named_struct({fields}))) AS sorted",
+        )
+        .selectExpr(
+            "snapshot_ts", "inline(filter(sorted, (s, i) -> i = 0 OR s.station_id <> get(sorted, i - 1).station_id))"
+        )
+        .withColumns({c: F.expr(decimal_degrees_sql(c)) for c in ("latitude", "longitude")})
     )
 
 
@@ -197,17 +199,15 @@ def unlocated_traffic_stations(traffic: DataFrame, located: DataFrame) -> DataFr
 
 # -- writers and readers ------------------------------------------------------
 
-def write_flat_snapshots(flat: DataFrame, path: str) -> None:
-    """Write the flattened snapshot table, partitioned by snapshot day.
+def write_flat_snapshots(snapshots: DataFrame, path: str) -> None:
+    """Flatten snapshots and write them, partitioned by snapshot day.
 
-    De-duplicated rows come hash-partitioned by (snapshot, station), so each
-    task would hold every day and write a file into every day folder.
-    Range-partitioning on (snapshot_ts, station_id) first gives each task a
-    contiguous stretch of time, usually within one or two days, so the table
-    gets about one file per task; a busy day is split across tasks by station.
+    Snapshots are dealt out by time while still one row each.  That one
+    shuffle brings copies together and gives each task a contiguous stretch
+    of time, so it writes into one or two day folders and not into all.
     """
-    ordered = flat.repartitionByRange("snapshot_ts", "station_id")
-    ordered.selectExpr("*", "to_date(snapshot_ts) AS snapshot_day").write.partitionBy("snapshot_day").parquet(path)
+    flat = flatten_snapshots(snapshots.repartitionByRange("snapshot_ts"))
+    flat.selectExpr("*", "to_date(snapshot_ts) AS snapshot_day").write.partitionBy("snapshot_day").parquet(path)
 
 
 def read_flat_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -238,7 +238,7 @@ def read_station_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def run_ingest_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "station_snapshots_flat")
-    write_flat_snapshots(flatten_snapshots(tables.station_snapshots(spark, data_dir)), path)
+    write_flat_snapshots(tables.station_snapshots(spark, data_dir), path)
     return read_flat_snapshots(spark, path)
 
 

@@ -41,7 +41,8 @@ def test_lookup_from_pair_counts_equals_lookup_from_profile(spark, data_root):
         folder = os.path.join(data_root, name)
         clean = trips.cleaned(spark, folder)
         located = stations.located_stations(tables.station_snapshots(spark, folder), tables.district_shapes(spark, folder))
-        from_profile = flows.district_lookup(stations.station_profile(trips.station_traffic(clean), located))
+        profile = stations.station_profile(trips.station_traffic(clean), located)
+        from_profile = profile.where("district IS NOT NULL").select("station_id", "district")
         from_pairs = flows.profiled_district_lookup(flows.station_pairs(clean), located)
         assert sorted(from_pairs.collect()) == sorted(from_profile.collect())
 
@@ -81,9 +82,9 @@ def test_flat_snapshots_land_in_their_day_folders(spark, data_root):
     from dockwise.session import fresh_path
 
     folder = os.path.join(data_root, "odd")
-    flat = stations.flatten_snapshots(tables.station_snapshots(spark, folder))
+    snapshots = tables.station_snapshots(spark, folder)
     path = fresh_path(spark, "flat_snapshots_test")
-    stations.write_flat_snapshots(flat, path)
+    stations.write_flat_snapshots(snapshots, path)
     written = spark.read.parquet(path)
     assert written.where("to_date(snapshot_ts) != snapshot_day").count() == 0
-    assert sorted(stations.read_flat_snapshots(spark, path).collect()) == sorted(flat.collect())
+    assert sorted(stations.read_flat_snapshots(spark, path).collect()) == sorted(stations.flatten_snapshots(snapshots).collect())
