@@ -1,6 +1,6 @@
-"""Transverse Mercator projection between UTM coordinates and WGS84 degrees.
+"""Transverse Mercator projection from UTM coordinates to WGS84 degrees.
 
-Both directions use Krüger's series in the third flattening ``n`` to third
+It uses Krüger's series in the third flattening ``n`` to third
 order (Krüger 1912; Karney, "Transverse Mercator with an accuracy of a few
 nanometers", J. Geodesy 2011), which is accurate to about a millimetre within
 the UTM zones.  The formulas are built as Spark SQL expression text and
@@ -25,11 +25,6 @@ FALSE_NORTHING_SOUTH_M = 10000000.0
 
 _N = FLATTENING / (2 - FLATTENING)
 _A = SEMI_MAJOR_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
-_ALPHA = (
-    _N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16,
-    13 * _N**2 / 48 - 3 * _N**3 / 5,
-    61 * _N**3 / 240,
-)
 _BETA = (
     _N / 2 - 2 * _N**2 / 3 + 37 * _N**3 / 96,
     _N**2 / 48 + _N**3 / 15,
@@ -40,60 +35,13 @@ _DELTA = (
     7 * _N**2 / 3 - 8 * _N**3 / 5,
     56 * _N**3 / 15,
 )
-_E2N = 2 * math.sqrt(_N) / (1 + _N)
 _KA = SCALE_K0 * _A
 
 
-def central_meridian_deg(zone: int) -> float:
-    return zone * 6.0 - 183.0
-
-
 def _north_offset(north: str) -> str:
     return f"(CASE WHEN {north} THEN 0.0D ELSE {FALSE_NORTHING_SOUTH_M!r}D END)"
 
 
-def inverse_sql(e: str, n: str, zone: str, north: str = "true") -> tuple[str, str]:
-    """(longitude, latitude) SQL text for UTM easting ``e`` and northing ``n``.
-
-    The arguments are SQL expressions; ``zone`` is the zone number and
-    ``north`` a boolean expression for the hemisphere.
-    """
-    xi = f"(({n} - {_north_offset(north)}) / {_KA!r}D)"
-    eta = f"(({e} - {FALSE_EASTING_M!r}D) / {_KA!r}D)"
-    xi_p = xi + "".join(f" - {b!r}D * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
-    eta_p = eta + "".join(f" - {b!r}D * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(_BETA, 1))
-    chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
-    phi = chi + "".join(f" + {d!r}D * sin({2 * j} * {chi})" for j, d in enumerate(_DELTA, 1))
-    lam = f"radians(({zone}) * 6.0D - 183.0D) + atan2(sinh({eta_p}), cos({xi_p}))"
-    return f"degrees({lam})", f"degrees({phi})"
-
-
-def forward_sql(lon: str, lat: str, zone: str, north: str = "true") -> tuple[str, str]:
-    """(easting, northing) SQL text for ``lon`` and ``lat`` in degrees."""
-    phi = f"radians({lat})"
-    dlam = f"(radians({lon}) - radians(({zone}) * 6.0D - 183.0D))"
-    t = f"sinh(atanh(sin({phi})) - {_E2N!r}D * atanh({_E2N!r}D * sin({phi})))"
-    xi_p = f"atan2({t}, cos({dlam}))"
-    eta_p = f"atanh(sin({dlam}) / sqrt(1.0D + {t} * {t}))"
-    xi = xi_p + "".join(f" + {a!r}D * sin({2 * j} * {xi_p}) * cosh({2 * j} * {eta_p})" for j, a in enumerate(_ALPHA, 1))
-    eta = eta_p + "".join(f" + {a!r}D * cos({2 * j} * {xi_p}) * sinh({2 * j} * {eta_p})" for j, a in enumerate(_ALPHA, 1))
-    easting = f"({FALSE_EASTING_M!r}D + {_KA!r}D * ({eta}))"
-    northing = f"({_north_offset(north)} + {_KA!r}D * ({xi}))"
-    return easting, northing
-
-
-def utm_to_lonlat(easting: str, northing: str, zone: int | str, north: bool | str = True) -> tuple[Column, Column]:
-    """Inverse projection of two columns (named by SQL text), as columns."""
-    lon, lat = inverse_sql(easting, northing, str(zone), str(north).lower())
-    return F.expr(lon), F.expr(lat)
-
-
-def lonlat_to_utm(lon: str, lat: str, zone: int | str, north: bool | str = True) -> tuple[Column, Column]:
-    """Forward projection of two columns (named by SQL text), as columns."""
-    e, n = forward_sql(lon, lat, str(zone), str(north).lower())
-    return F.expr(e), F.expr(n)
-
-
 def utm_points_to_lonlat(points: str, zone: str, north: str) -> Column:
     """Inverse projection of an array column of ``[easting, northing]`` points.
 

@@ -21,12 +21,6 @@ def strict_sum(col: str | Column) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
-def strict_avg(col: str | Column) -> Column:
-    """Mean that is null when any input in the group is null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
-
-
 def concat_strict(*parts: str | Column) -> Column:
     """Join text parts; any null part makes the result null."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A date-time prefix: 4-digit year, then month, day, hour, minute and second
 # of one or two digits each, with one space between date and time.
 WALLCLOCK_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
 
 
-def parse_wallclock(text: Column) -> Column:
-    """Text to a zone-less timestamp; null when unreadable.
+def wallclock_sql(text: str) -> str:
+    """SQL text that reads ``text`` as a zone-less timestamp; null when unreadable.
 
     Anything after the prefix (``.000``, a zone) is ignored, an ISO ``T``
     form or junk gives null, and so does a prefix that names no real date or
     time (``2019-02-30``, hour 24): ``try_cast`` returns null instead of
     raising.
     """
-    return F.regexp_extract(text, WALLCLOCK_PREFIX, 1).try_cast("timestamp_ntz")
+    return f"try_cast(regexp_extract({text}, r'{WALLCLOCK_PREFIX}', 1) AS TIMESTAMP_NTZ)"

@@ -28,11 +28,6 @@ def geometry_parts_sql(geometry: str) -> str:
     return f"CASE WHEN {kind} = 'Polygon' THEN array({poly}) WHEN {kind} = 'MultiPolygon' THEN {multi} END"
 
 
-def make_points(df: DataFrame, lon: str = "longitude", lat: str = "latitude", srid: int = 4326) -> DataFrame:
-    """Add a ``point`` struct (x = longitude, y = latitude) and its ``srid``."""
-    return df.selectExpr("*", f"named_struct('x', {lon}, 'y', {lat}) AS point", f"{int(srid)} AS srid")
-
-
 def polygon_rings(shapes: DataFrame, id_cols: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per ring: ids, part, ring and its ``points`` (array of [x, y]).
 

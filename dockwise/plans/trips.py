@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.timeparse import WALLCLOCK_PREFIX
+from dockwise.functions.timeparse import wallclock_sql
 from dockwise.session import fresh_path
 from dockwise.sources import tables
 
@@ -51,8 +51,7 @@ def _in_list(values: Sequence[int]) -> str:
     return ", ".join(str(int(v)) for v in values)
 
 
-# SQL text of the departure-time parse, the same rule as ``parse_wallclock``.
-UNPLUG_TS_SQL = f"try_cast(regexp_extract(unplug_hourtime, '{WALLCLOCK_PREFIX.replace(chr(92), chr(92) * 2)}', 1) AS TIMESTAMP_NTZ)"
+UNPLUG_TS_SQL = wallclock_sql("unplug_hourtime")
 
 CALENDAR_SQL = [
     "CAST(hour(unplug_ts) AS INT) AS hour",

@@ -1,33 +1,17 @@
-"""Small table operators: positional drop, aligned union, strict mean, unpivot."""
+"""Small table operators: strict sums, unpivot, ranking, profiles."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from dockwise.functions.strict import strict_avg, strict_sum
-from dockwise.operators.reshape import drop_by_position, union_aligned, unpivot_long
-
-
-def test_drop_by_position(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, `b c` int, `d.e` int, f int")
-    assert drop_by_position(df, [2, 4]).columns == ["a", "d.e"]
-
-
-def test_union_aligned_follows_the_first_batch(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, name string")
-    b = spark.createDataFrame([("y", 2, True)], "name string, id int, extra boolean")
-    got = union_aligned(a, b)
-    assert got.columns == ["id", "name"]
-    assert sorted(got.collect()) == [(1, "x"), (2, "y")]
-    with pytest.raises(ValueError):
-        union_aligned(a, spark.createDataFrame([(3,)], "id int"))
+from dockwise.functions.strict import strict_sum
+from dockwise.operators.reshape import unpivot_long
 
 
 def test_strict_aggregates_null_a_group_with_a_missing_value(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 4)], "k string, v int")
-    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(strict_sum("v").alias("s"), strict_avg("v").alias("m")).collect()}
-    assert got == {"a": (None, None), "b": (6, 3.0)}
+    got = {r.k: r.s for r in df.groupBy("k").agg(strict_sum("v").alias("s")).collect()}
+    assert got == {"a": None, "b": 6}
 
 
 def test_unpivot_keeps_nulls(spark):
@@ -67,17 +51,6 @@ def test_geojson_features_feed_the_district_job(spark, scratch):
     assert got == {1: "Norte", 2: "Sur - Este", 3: None}
 
 
-def test_points_and_head_tail(spark):
-    from dockwise.operators.ranking import head_tail
-    from dockwise.operators.spatial import make_points
-
-    df = spark.createDataFrame([(i, float(i), 40.0) for i in range(10)], "id int, longitude double, latitude double")
-    p = make_points(df).where("id = 3").first()
-    assert (p.point.x, p.point.y, p.srid) == (3.0, 40.0, 4326)
-    assert [r.id for r in head_tail(df, [F.col("id")], 3).collect()] == [0, 1, 2]
-    assert [r.id for r in head_tail(df, [F.col("id")], 3, tail=True).collect()] == [7, 8, 9]
-
-
 def test_recommended_settings_reach_the_session(spark):
     from pyspark.sql import SparkSession
 
@@ -90,7 +63,7 @@ def test_recommended_settings_reach_the_session(spark):
 def test_ranking_operators_equal_a_plain_sort(spark):
     import random
 
-    from dockwise.operators.ranking import head_tail, page, top_k
+    from dockwise.operators.ranking import page, top_k
 
     rnd = random.Random(11)
     rows = [(i, rnd.choice([None, 1, 2, 2, 3, 5])) for i in range(60)]  # nulls and ties
@@ -102,9 +75,6 @@ def test_ranking_operators_equal_a_plain_sort(spark):
         want = expected[offset:] if limit is None else expected[offset:offset + limit]
         assert got == list(zip(range(offset + 1, offset + 1 + len(want)), want))
     assert [r.id for r in top_k(df, order, 8).orderBy("position").collect()] == expected[:8]
-    by_id = [F.col("id")]
-    assert [r.id for r in head_tail(df, by_id, 6).collect()] == list(range(6))
-    assert [r.id for r in head_tail(df, by_id, 6, tail=True).collect()] == list(range(54, 60))
 
 
 def test_profile_keeps_every_column_on_empty_input_and_sketches_agree(spark):

@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwise.functions.calendar import MONTH_LEVELS_FR, WEEKDAY_LEVELS_FR, level_label, weekday_number
-from dockwise.functions.projection import lonlat_to_utm, utm_to_lonlat
-from dockwise.functions.timeparse import parse_wallclock
+from dockwise.functions.projection import utm_points_to_lonlat
+from dockwise.functions.timeparse import wallclock_sql
 from dockwise.operators.profiling import profile_columns
 from dockwise.operators.spatial import locate_points
 from dockwise.plans import flows, ledger, ridership, station_reports, stations, trips
@@ -71,7 +70,7 @@ def test_unknown_station_flows_to_null_district_with_its_own_node(spark):
     t = _trips(spark, [(1, 1, 2), (1, 1, 99)])
     lookup = spark.createDataFrame([(1, "A"), (2, "B")], "station_id bigint, district string")
     for small in (True, False):
-        f = flows.district_flows(t, lookup, 1, broadcast_lookup=small)
+        f = flows.flows_from_pairs(flows.station_pairs(t), lookup, broadcast_lookup=small)
         got = {(r.origin_district, r.dest_district): r.trips for r in f.collect()}
         assert got == {("A", "B"): 1, ("A", None): 1}
     nodes = {r.district: r.node_id for r in flows.flow_nodes(f).collect()}
@@ -117,13 +116,12 @@ def test_top_stations_nulls_last_ties_by_id(spark):
     assert [(r.position, r.station_id) for r in got] == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_calendar_numbers_and_french_labels(spark):
-    row = spark.createDataFrame([(dt.date(2019, 8, 5),)], "d date").select(
-        weekday_number(F.col("d")).alias("w"),
-        level_label(weekday_number(F.col("d")), WEEKDAY_LEVELS_FR).alias("wl"),
-        level_label(F.month("d"), MONTH_LEVELS_FR).alias("ml"),
-    ).first()
-    assert (row.w, row.wl, row.ml) == (1, "lundi", "août")
+def test_levels_in_calendar_order_with_unused_ones(spark):
+    rows = spark.createDataFrame([(1, 8), (1, 8), (7, 12), (None, 1)], "weekday int, month int")
+    got = {(r[0], r[2]): (r[1], r.trips) for r in ridership.trip_levels(spark, rows).select("factor", "position", "level", "trips").collect()}
+    assert len(got) == 19
+    assert got["weekday", "lundi"] == (1, 2) and got["weekday", "dimanche"] == (7, 1) and got["weekday", "mardi"] == (2, 0)
+    assert got["month", "janvier"] == (1, 1) and got["month", "août"] == (8, 2) and got["month", "décembre"] == (12, 1)
 
 
 @pytest.mark.parametrize(
@@ -141,7 +139,7 @@ def test_calendar_numbers_and_french_labels(spark):
     ],
 )
 def test_departure_time_parsing(spark, text, hour):
-    got = spark.createDataFrame([(text,)], "s string").select(F.hour(parse_wallclock(F.col("s"))).alias("h")).first()
+    got = spark.createDataFrame([(text,)], "s string").selectExpr(f"hour({wallclock_sql('s')}) AS h").first()
     assert got.h == hour
 
 
@@ -187,15 +185,15 @@ def test_ring_with_a_notch(spark):
         assert inside == {1, 2, 3}
 
 
-def test_projection_known_point_and_round_trip(spark):
-    df = spark.createDataFrame([(500000.0, 0.0), (440000.0, 4474000.0)], "e double, n double")
-    lon, lat = utm_to_lonlat("e", "n", 30)
-    back = df.select(lon.alias("lon"), lat.alias("lat"))
-    e2, n2 = lonlat_to_utm("lon", "lat", 30)
-    rows = back.select("lon", "lat", e2.alias("e"), n2.alias("n")).collect()
-    assert math.isclose(rows[0].lon, -3.0, abs_tol=1e-12) and math.isclose(rows[0].lat, 0.0, abs_tol=1e-12)
-    assert -3.8 < rows[1].lon < -3.6 and 40.3 < rows[1].lat < 40.5
-    assert abs(rows[1].e - 440000.0) < 1e-4 and abs(rows[1].n - 4474000.0) < 1e-4
+def test_projection_of_known_points(spark):
+    # The zone's centre on the equator, 40 degrees north of it (an arc of 4429529.0302 m), and both sides of it.
+    arc = 0.9996 * 4429529.0302
+    df = spark.createDataFrame([([[500000.0, 0.0], [500000.0, arc], [440000.0, 4474000.0], [560000.0, 4474000.0]],)], "p array<array<double>>")
+    centre, north, west, east = df.select(utm_points_to_lonlat("p", "30", "true").alias("q")).first().q
+    assert math.isclose(centre[0], -3.0, abs_tol=1e-12) and math.isclose(centre[1], 0.0, abs_tol=1e-12)
+    assert math.isclose(north[0], -3.0, abs_tol=1e-12) and math.isclose(north[1], 40.0, abs_tol=1e-8)
+    assert math.isclose(west[0], -3.7071991234064394, abs_tol=1e-8) and math.isclose(west[1], 40.41446049407926, abs_tol=1e-8)
+    assert math.isclose(west[0] + east[0], -6.0, abs_tol=1e-9) and math.isclose(west[1], east[1], abs_tol=1e-9)
 
 
 def test_shared_label_finds_both_stations(spark):
