@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.llm.bitmap import bitmap_of, may_hold
-from dockwise.llm.tables import written
+from dockwise.llm.tables import map_texts, written
 from dockwise.llm.wordhash import PLAIN, chunks, grams, words_of
 from dockwise.session import table_path
 
@@ -115,8 +115,10 @@ def fingerprints(texts: DataFrame, key: str, short: list[int], bitmap: np.ndarra
     """(key, n_words, marks) per row of ``texts``."""
     rows = texts.select(F.col(key).alias("key"), F.col("text").cast("binary").alias("text"))
     kind = dict(rows.dtypes)["key"]
-    return rows.mapInArrow(
-        partial(marks, short=short, bitmap=bitmap, item=item), f"key {kind}, n_words bigint, marks array<{MARK}>"
+    return map_texts(
+        rows,
+        partial(marks, short=short, bitmap=bitmap, item=item),
+        f"key {kind}, n_words bigint, marks array<{MARK}>",
     )
 
 

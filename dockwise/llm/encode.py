@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.llm.tables import map_texts
 from dockwise.session import table_path
 
 SPACE = "▁"
@@ -204,7 +205,8 @@ def encoded(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     each; other columns are ignored.
     """
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         partial(encode_batches, pieces=Pieces.load(model_path)),
         f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens bigint, ids array<int>, restored boolean",
     )

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.tables import written
+from dockwise.llm.tables import map_texts, written
 from dockwise.session import table_path
 
 MOST = 0.6  # share of the text that makes the vote go down into an element
@@ -193,7 +193,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # One row per host, so Spark can pick the join by its size; pages are not dealt out by host.
     winners = written(
         rows.select("host", "html")
-        .mapInArrow(votes, "host string, path string, weight bigint")
+        .transform(map_texts, votes, "host string, path string, weight bigint")
         .groupBy("host", "path")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("host")
@@ -203,7 +203,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     return (
         rows.join(winners, "host", "left")
         .select("page_id", "url", "html", "path")
-        .mapInArrow(extract, f"page_id {dict(rows.dtypes)['page_id']}, url string, text string")
+        .transform(map_texts, extract, f"page_id {dict(rows.dtypes)['page_id']}, url string, text string")
     )
 
 

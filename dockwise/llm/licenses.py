@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.llm.tables import map_texts
 from dockwise.session import table_path
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -177,8 +178,10 @@ def license_detections(documents: DataFrame) -> DataFrame:
     """Per document: n_words, the places of plain phrases, and detections, each (begin, end, label, confidence)."""
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     spans = "array<struct<begin:bigint,end:bigint,label:string,confidence:double>>"
-    return rows.mapInArrow(
-        scan_batches, f"doc_id {dict(rows.dtypes)['doc_id']}, n_words bigint, phrases {spans}, detections {spans}"
+    return map_texts(
+        rows,
+        scan_batches,
+        f"doc_id {dict(rows.dtypes)['doc_id']}, n_words bigint, phrases {spans}, detections {spans}",
     )
 
 

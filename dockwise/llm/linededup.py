@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.llm.lineindex import LineIndex
-from dockwise.llm.tables import written
+from dockwise.llm.tables import map_texts, written
 from dockwise.llm.wordhash import chunks
 from dockwise.session import table_path
 
@@ -55,7 +55,7 @@ def common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Li
     """The index of lines found in at least ``min_documents`` documents, with their counts."""
     counts = (
         documents.select(F.col("text").cast("binary").alias("text"))
-        .mapInArrow(line_counts, "code bigint, n bigint")
+        .transform(map_texts, line_counts, "code bigint, n bigint")
         .groupBy("code")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_documents)
@@ -99,7 +99,8 @@ def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its lines, those dropped, and a digest of the text that stays."""
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         partial(digests, index=common_lines(documents)),
         f"doc_id {dict(rows.dtypes)['doc_id']}, n_lines bigint, n_dropped bigint, kept_sha256 string",
     )
@@ -108,4 +109,4 @@ def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_common_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """``documents`` with the lines that many of them share removed from their texts."""
     index = common_lines(documents)
-    return documents.mapInArrow(partial(replace_text, index=index, place=documents.columns.index("text")), documents.schema)
+    return map_texts(documents, partial(replace_text, index=index, place=documents.columns.index("text")), documents.schema)

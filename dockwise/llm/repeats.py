@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.llm.bitmap import bitmap_of, may_hold
-from dockwise.llm.tables import written
+from dockwise.llm.tables import map_texts, written
 from dockwise.llm.wordhash import SPACED, WORD_BASE, Words, chunks, grams, mix, words_of
 from dockwise.session import table_path
 
@@ -169,7 +169,7 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
     key = f"doc_id {dict(rows.dtypes)['doc_id']}, version bigint"
     texts = written(
-        rows.mapInArrow(named_texts, f"{key}, n_words bigint, name bigint, digest string, names array<bigint>"), "named-texts"
+        map_texts(rows, named_texts, f"{key}, n_words bigint, name bigint, digest string, names array<bigint>"), "named-texts"
     )
     shared = (
         texts.selectExpr("name", "explode(names) AS code")
@@ -179,7 +179,7 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bitmap = bitmap_of(shared, "code", FILTER_BITS)
     windows = written(
-        rows.mapInArrow(partial(likely_windows, shared=bitmap), f"{key}, at int, code bigint, proof int"), "windows"
+        map_texts(rows, partial(likely_windows, shared=bitmap), f"{key}, at int, code bigint, proof int"), "windows"
     )
     # Written, so that both sides of the join are plain shuffles and Spark can split a passage that stands everywhere.
     earliest = written(
@@ -200,9 +200,9 @@ def without_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     changed = bitmap_of(places.selectExpr("xxhash64(doc_id) AS code"), "code", DOCUMENT_BITS)
     parts = (
         rows.select("doc_id", "version", "text", F.xxhash64("doc_id").alias("code"))
-        .mapInArrow(partial(flagged, changed=changed), f"{key}, text binary")
+        .transform(map_texts, partial(flagged, changed=changed), f"{key}, text binary")
         .join(places, ["doc_id", "version"])
-        .mapInArrow(without_windows, f"{key}, n_removed bigint, text binary")
+        .transform(map_texts, without_windows, f"{key}, n_removed bigint, text binary")
         .dropDuplicates(["doc_id", "version"])
     )
     return every, parts

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.llm.components import components
-from dockwise.llm.tables import written
+from dockwise.llm.tables import map_texts, written
 from dockwise.session import table_path
 
 SHINGLE = 3  # words in a shingle
@@ -69,7 +69,7 @@ def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def fingerprints(documents: DataFrame) -> DataFrame:
     """(doc_id, code) per document."""
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(fingerprint_batches, f"doc_id {dict(rows.dtypes)['doc_id']}, code bigint")
+    return map_texts(rows, fingerprint_batches, f"doc_id {dict(rows.dtypes)['doc_id']}, code bigint")
 
 
 def anchors(words: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.llm.tables import map_texts
 from dockwise.llm.wordhash import PLAIN, chunks, words_of
 from dockwise.session import table_path
 
@@ -142,7 +143,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
         documents.select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(F.broadcast(ids), F.expr("doc_id = id"))  # MAX_POSITIVES + MAX_UNLABELLED rows at most
         .select("confirmed", "unlabelled", "text")
-        .mapInArrow(feature_sets, "confirmed boolean, unlabelled boolean, features array<int>")
+        .transform(map_texts, feature_sets, "confirmed boolean, unlabelled boolean, features array<int>")
         .toArrow()
     )
     sets = sample.column("features").combine_chunks()
@@ -163,8 +164,10 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
 def toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """(doc_id, held_out, score) per document."""
     rows = documents.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(
-        partial(score_batches, model=model), f"doc_id {dict(rows.dtypes)['doc_id']}, held_out boolean, score double"
+    return map_texts(
+        rows,
+        partial(score_batches, model=model),
+        f"doc_id {dict(rows.dtypes)['doc_id']}, held_out boolean, score double",
     )
 
 
