@@ -5,11 +5,12 @@ repeats itself.  Lines that many different documents of one source share
 (menus, notices, sign-offs) are taken out of the account, and a document of
 which too little is left without them is rejected as depleted.
 
-Copies of one text must not turn its own lines into boilerplate.  Documents
-are therefore told apart by the smallest line code they hold, which copies and
-near copies have in common: a line counts as shared only if it stands in
-enough documents that differ in it, and in half of the documents that hold it
-at least.
+Copies of one text must not turn its own lines into boilerplate.  Exact copies
+count as one document.  Near copies differ in altered forms of lines that the
+other copies still hold, while pages under one menu differ in lines of their
+own.  A line therefore counts as shared only if enough different documents
+that hold it also have a line of their own, and half of all that hold it at
+least.  An altered line is known by its first or last words.
 
 A null or empty text has no words and fails.  A null source is a source of its
 own.  Each row is judged by itself, also if its ``doc_id`` is repeated.  Other
@@ -30,11 +31,12 @@ WINDOW = 5  # words in a repeated passage
 MIN_WORDS = 10
 MAX_REPEATED_PCT = 20
 MAX_SOURCE_DOCUMENTS = 20  # different documents of a source that may share a line
+EDGE = 3  # words at either end by which an altered line is known
 MIN_LEFT_PCT = 20  # characters a document must keep without shared lines
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
-    """One row per document with its counts and its lines as (code, length).
+    """One row per document with its counts, a code of its text, and its lines as (code, length, edges).
 
     Each step is a column of its own, so long arrays are built once.
     """
@@ -46,13 +48,24 @@ def text_counts(documents: DataFrame) -> DataFrame:
         .withColumn("lines", lines)
         .selectExpr(
             "doc_id",
+            "source",
             "CAST(size(words) AS BIGINT) AS n_words",
             "CAST(length(array_join(words, '')) AS BIGINT) AS word_chars",
             f"CAST(regexp_count(text, r'{SYMBOLS}') AS BIGINT) AS n_symbols",
             "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
-            "transform(lines, x -> struct(xxhash64(source, lower(trim(x))) AS code, length(x) AS length)) AS lines",
+            "xxhash64(text) AS version",
+            "transform(lines, x -> struct(lower(trim(x)) AS line, length(x) AS length)) AS lines",
             "transform(words, w -> xxhash64(w)) AS codes",
         )
+        .withColumn(
+            "lines",
+            F.expr(
+                "transform(lines, x -> struct(xxhash64(source, x.line) AS code, x.length AS length, "
+                f"IF(regexp_count(left(x.line, 1000), ' ') < {2 * EDGE - 1}, array(), array("
+                f"xxhash64(source, 'first', substring_index(x.line, ' ', {EDGE})), "
+                f"xxhash64(source, 'last', substring_index(x.line, ' ', -{EDGE})))) AS edges))"
+            ),
+        )
         .withColumn(
             "grams",
             F.expr(
@@ -83,20 +96,47 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "n_dup_lines",
             f"aggregate(transform(again, (p, i) -> least({WINDOW}, coalesce(get(again, i + 1) - p, {WINDOW}))), "
             "0L, (n, x) -> n + x) AS n_repeat_words",
+            "version",
             "lines",
         )
     )
 
 
-def shared_lines(counted: DataFrame) -> DataFrame:
-    """Codes of the lines that too many different documents of their source share."""
+def common_lines(counted: DataFrame) -> DataFrame:
+    """The lines that too many different texts of their source hold, as (code, edges)."""
     return (
-        counted.selectExpr("array_distinct(lines.code) AS codes")
-        .selectExpr("explode(codes) AS code", "array_min(codes) AS document")
-        .groupBy("code", "document")
+        counted.selectExpr("version", "explode(array_distinct(transform(lines, x -> struct(x.code, x.edges)))) AS line")
+        .selectExpr("version", "line.code", "line.edges")
+        .distinct()
+        .groupBy("code", "edges")
         .agg(F.count("*").alias("n"))
+        .where(f"n > {MAX_SOURCE_DOCUMENTS}")
+        .select("code", "edges")
+    )
+
+
+def found_lines(counted: DataFrame, common: DataFrame) -> DataFrame:
+    """Every document's lines that are common ones (``whole``) or altered forms of them."""
+    keys = common.selectExpr("explode(array_append(edges, code)) AS key").distinct()
+    return (
+        counted.selectExpr("row", "version", "aggregate(lines.length, 0L, (n, x) -> n + x) AS chars", "posexplode(lines) AS (at, line)")
+        .selectExpr("row", "version", "chars", "at", "line.code", "line.length", "explode(array_append(line.edges, line.code)) AS key")
+        .join(keys, "key")
+        .groupBy("row", "version", "chars", "at", "code", "length")
+        .agg(F.expr("bool_or(key = code)").alias("whole"))
+    )
+
+
+def shared_lines(found: DataFrame) -> DataFrame:
+    """Codes of the common lines that do not owe their number to near copies of one text."""
+    own = found.groupBy("row", "chars").agg(F.sum("length").alias("known")).selectExpr("row", "chars > known AS own")
+    return (
+        found.where("whole")
+        .join(own, "row")
+        .groupBy("code", "version")
+        .agg(F.expr("bool_or(own)").alias("own"))
         .groupBy("code")
-        .agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"), F.count_if("own").alias("different"))
         .where(f"different > {MAX_SOURCE_DOCUMENTS} AND 2 * different >= n")
         .select("code")
     )
@@ -105,17 +145,17 @@ def shared_lines(counted: DataFrame) -> DataFrame:
 def judged(documents: DataFrame) -> DataFrame:
     """Every document's counts, whether they fail it, and whether it is kept."""
     counted = written(text_counts(documents).withColumn("row", F.monotonically_increasing_id()), "text-counts")
-    shared = written(shared_lines(counted), "shared-lines")
+    found = written(found_lines(counted, written(common_lines(counted), "common-lines")), "found-lines")
     depleted = (
-        counted.selectExpr("row", "aggregate(lines.length, 0L, (n, x) -> n + x) AS chars", "inline(lines)")
-        .join(shared, "code")
+        found.where("whole")
+        .join(written(shared_lines(found), "shared-lines"), "code")
         .groupBy("row", "chars")
         .agg(F.sum("length").alias("gone"))
         .where(f"100 * (chars - gone) < {MIN_LEFT_PCT} * chars")
         .selectExpr("row", "true AS depleted")
     )
     return (
-        counted.drop("lines")
+        counted.drop("lines", "version")
         .join(depleted, "row", "left")
         .withColumn(
             "base_failed",

@@ -143,6 +143,21 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert kept == {*range(100, 160), *range(200, 260)}
 
 
+@pytest.mark.parametrize("menu_lines", [4, 8])
+def test_long_menus_deplete_documents_but_near_copies_do_not(spark, menu_lines):
+    menu = "\n".join(" ".join(prose(40 + k, 7)) for k in range(menu_lines))
+    own = {i: f"{menu}\n{' '.join(prose(1000 + i, 3))}" for i in range(60)}  # little besides the menu
+    own |= {i: f"{menu}\n{' '.join(prose(2000 + i, 90))}" for i in range(100, 160)}  # a text of its own
+    copied = [prose(3000 + k, 12) for k in range(8)]
+    for i in range(200, 300):  # one text with another word changed each time
+        lines = [list(line) for line in copied]
+        lines[i % 8][i // 8 % 12] = f"changed{i}"
+        own[i] = "\n".join(map(" ".join, lines))
+    rows = documents(spark, own).drop("source").selectExpr("*", "'s' AS source")
+    kept = {d for d, (k,) in by_id(quality.judged(rows), ["kept"]).items() if k}
+    assert kept == {*range(100, 160), *range(200, 300)}
+
+
 def line_rules(own):
     def key(line):
         return lower(line.strip(" \t\n\r\x0b\x0c"))
