@@ -1,16 +1,20 @@
-"""SentencePiece encoding by streaming Viterbi, and exact decoding.
+"""SentencePiece encoding, and exact decoding.
 
-Every text is cut into pieces of a given vocabulary so that the sum of their
-scores is highest.  The search reads the text once.  A piece has a greatest
+The scores of a BPE model are merge ranks.  Its words are encoded by joining
+neighbours in the order of those ranks.  Two letters that stand side by side
+in no piece are never joined, so a word is cut there and every part is final.
+
+The scores of a unigram model are log probabilities.  Its words are cut into
+pieces so that the sum of their scores is highest.  The search reads the text once.  A piece has a greatest
 length, so only the last few positions can still begin one: as soon as the
 best paths to all of them run through one boundary, the ids before it are
 final and are handed out, and the search forgets what lies behind.
 
-Pieces take a space only at their front.  All paths therefore meet before
-every word, and a word's ids do not depend on its neighbours: tasks keep the
+Pieces take a space only at their front.  No piece therefore reaches over the
+start of a word, and a word's ids do not depend on its neighbours: tasks keep the
 ids of words they have seen.
 
-Ties go to the longer last piece.  Characters outside the vocabulary, and the
+Ties between paths go to the longer last piece.  Characters outside the vocabulary, and the
 mark that stands for a space, are written as bytes, so decoding gives back
 every text exactly, whatever it holds.
 """
@@ -20,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +61,9 @@ class Pieces(dict):
                 level = level.setdefault(letter, ({}, -1, 0.0))[0]
             level[text[-1]] = (level[text[-1]][0] if text[-1] in level else {}, number, score)
         self.longest = max(map(len, texts))
+        self.texts = texts
+        self.ranked = all(score == int(score) for _, score in texts.values())  # a BPE model
+        self.joined = {t[i : i + 2] for t in texts for i in range(len(t) - 1)} if self.ranked else set()
         self.unknown = min(score for _, score, _ in pieces) - 10.0
         self.parts = [
             bytes([int(t[3:5], 16)]) if i in own else t.replace(SPACE, " ").encode() for i, (t, _, _) in enumerate(pieces)
@@ -133,10 +141,46 @@ class Pieces(dict):
             at = start
         return final[::-1]
 
+    def merge(self, text: str) -> Iterator[list[int]]:
+        """The ids of ``text`` by merge ranks, in the lists in which they become final."""
+        begin = 0
+        for end in range(1, len(text) + 1):
+            if end == len(text) or text[end - 1 : end + 1] not in self.joined:
+                yield self.merge_part(text[begin:end])
+                begin = end
+
+    def merge_part(self, text: str) -> list[int]:
+        texts, size = self.texts, len(text)
+        parts = list(text)  # a part that was joined to the one before it is empty
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        # (rank, left part, right part, length of both): the best rank first, then the leftmost.
+        ready = [(-texts[text[i : i + 2]][1], i, i + 1, 2) for i in range(size - 1) if text[i : i + 2] in texts]
+        heapify(ready)
+        while ready:
+            _, left, right, length = heappop(ready)
+            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != length:
+                continue  # one of them has been joined to another since
+            parts[left] += parts[right]
+            parts[right] = ""
+            after[left] = after[right]
+            if after[left] < size:
+                before[after[left]] = left
+            for a, b in ((before[left], left), (left, after[left])):
+                if a >= 0 and b < size and (found := texts.get(parts[a] + parts[b])):
+                    heappush(ready, (-found[1], a, b, len(parts[a]) + len(parts[b])))
+        final = []
+        for part in filter(None, parts):
+            if part in texts:
+                final.append(texts[part][0])
+            else:
+                final.extend(self.bytes[b] for b in part.encode("utf-8", "surrogateescape"))
+        return final
+
     def __missing__(self, word: str) -> bytes:
         out = self.older.get(word)
         if out is None:
-            out = np.array([i for part in self.stream(SPACE + word) for i in part], np.int32).tobytes()
+            parts = (self.merge if self.ranked else self.stream)(SPACE + word)
+            out = np.array([i for part in parts for i in part], np.int32).tobytes()
         if len(word) <= 64:
             if len(self) >= KEPT_WORDS:
                 self.older = dict(self)

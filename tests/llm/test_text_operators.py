@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 
 from dockwise.llm import decontaminate, encode, licenses, linededup, quality, repeats, simhash
@@ -215,6 +217,15 @@ def test_streamed_ids_are_the_best_path():
         assert len(parts) > 1 and sum(parts, []) == best[-1][1]
 
 
+def test_ids_are_those_of_sentencepiece():
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{encode.MODEL}")
+    pieces = encode.Pieces.load()
+    samples = ["representation", "The internationalization of representations, unbelievably.", "ion" * 300, "日本語のテキスト 中文"]
+    for text in [*samples, *(" ".join(prose(seed, 200)) for seed in range(20))]:
+        assert pieces.encode(text).tolist() == model.encode(text)
+    assert len(pieces.encode("representation")) == 1
+
+
 def test_license_places_and_overlaps():
     n, phrases, found = licenses.scan("Dual: the MIT License, or licensed under the Apache License, Version 2.0. CC BY-SA 4.0".encode())
     assert n == 18
