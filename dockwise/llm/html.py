@@ -1,8 +1,8 @@
 """Main text of web pages, found where the pages of a host agree it stands.
 
-First every page names its likely container: the innermost element that still
-holds most of the page's own text, written as a path of tags and classes with
-numbers left out.  Spark adds up the votes per host, weighted by the text they
+First every page names its likely container: the outermost element beside which
+only short texts stand, written as a path of tags and classes with numbers left
+out.  An article, a list or a table is never taken apart.  Spark adds up the votes per host, weighted by the text they
 stand for.  Then every page is read again and gives the text of the elements
 on its host's winning path; a page without that path uses its own container.
 
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from dockwise.llm.tables import map_texts, written
 from dockwise.session import table_path
 
-MOST = 0.6  # share of the text that makes the vote go down into an element
+MOST = 0.6  # share of the text that an element needs if short texts beside it are left out
+CONTENT_WORDS = 5  # a block of so many words is content, and so is a title
+TITLES = {"h1", "h2"}
+WHOLE = set("ul ol dl table figure details".split())  # parts of an article, never its container
 
 TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -40,6 +43,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BREAKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address summary hr tr td th legend".split())
 HOLDERS = set("html body main article section div ul ol dl table thead tbody tfoot figure details fieldset center hgroup".split())
 
+BLOCKS = HOLDERS | BREAKS | SKIPPED
+LISTS = set("ul ol menu".split())
+CELLS = set("td th caption table".split())
+TABLE_PARTS = set("html body table thead tbody tfoot tr td th caption".split())
+TABLE_STOPS = {"table"}
+IN_HEAD = RAW | set("html head base link meta template".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+
 # Words in a class, id or role that mark what is not part of an article.
 OUTSIDE = set(
     """ad ads advert adverts advertisement advertisements advertising adsense adslot banner banners sponsor sponsored sponsors promo promos
@@ -73,26 +84,64 @@ def step(tag: str, attributes: str) -> str:
     return ".".join([tag, *(re.sub(r"\d+", "#", c) for c in sorted(classes.split()))])
 
 
-def blocks(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
-    """(element, text) of every block in page order, and (parent element, path) of every element."""
+def implied_ends(tag: str, last: str) -> Iterator[tuple[set[str], set[str]]]:
+    """What the start of ``tag`` closes though it has no end tag: (elements, elements at which to stop looking)."""
+    if last == "head" and tag not in IN_HEAD:
+        yield {"head"}, set()
+    if tag == "body":
+        yield {"head"}, set()
+    if tag in BLOCKS and tag not in RAW:
+        yield {"p"}, BLOCKS
+    if tag in HEADINGS and last in HEADINGS:
+        yield {last}, set()
+    if tag == "li":
+        yield {"li"}, BLOCKS - {"div", "p", "address"}
+    elif tag in ("dt", "dd"):
+        yield {"dt", "dd"}, BLOCKS - {"div", "p", "address"}
+    elif tag in ("td", "th"):
+        yield {"td", "th"}, {"table", "tr"}
+    elif tag == "tr":
+        yield {"tr"}, TABLE_STOPS
+    elif tag in ("thead", "tbody", "tfoot"):
+        yield {"thead", "tbody", "tfoot"}, TABLE_STOPS
+    elif tag in ("a", "option"):
+        yield {tag}, BLOCKS
+
+
+def blocks(page: str | None) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str]]]:
+    """(element, text, whether it is content) of every block in page order, and (parent element, path) of every element."""
     page = page or ""
     elements = [(-1, "")]
-    stack: list[tuple[str, int]] = [("", 0)]
-    out: list[tuple[int, str]] = []
+    stack: list[tuple[str, int]] = [("", 0)]  # open tags, each with the element its text belongs to
+    out: list[tuple[int, str, bool]] = []
     part: list[str] = []
-    skip = ""  # tag of the unwanted element the reader is in
-    depth = at = 0
+    skip = at = 0  # height of the stack at the unwanted element the reader is in
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(part)).split())
         part.clear()
         if text:
-            out.append((stack[-1][1], text))
+            out.append((stack[-1][1], text, stack[-1][0] in TITLES or text.count(" ") >= CONTENT_WORDS - 1))
+
+    def leave(ends: set[str], stops: set[str]) -> None:
+        """Close the open elements down to the last of ``ends`` before one of ``stops``."""
+        nonlocal skip
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i][0] in ends:
+                del stack[i:]
+                break
+            if stack[i][0] in stops:
+                break
+        if len(stack) < skip:
+            skip = 0
 
     while True:
         found = TOKEN.search(page, at)
+        text = page[at : found.start() if found else len(page)]
+        if skip and stack[-1][0] == "head" and text.strip():
+            leave({"head"}, set())
         if not skip:
-            part.append(page[at : found.start() if found else len(page)])
+            part.append(text)
         if not found:
             break
         at = found.end()
@@ -100,62 +149,62 @@ def blocks(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str
         if tag is None:
             continue
         tag = tag.lower()
-        if skip:
-            if tag == skip:
-                depth += -1 if closing else tag not in VOID
-                if not depth:
-                    skip = ""
-            continue
         if closing:
-            if tag in HOLDERS:
-                end_block()
-                if any(t == tag for t, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
-            elif tag in BREAKS:
+            if not skip and (tag in HOLDERS or tag in BREAKS):
                 end_block()
+            leave({tag}, TABLE_STOPS if tag in TABLE_PARTS else CELLS | LISTS if tag == "li" else CELLS if tag in BLOCKS else BLOCKS)
             continue
-        if unwanted(tag, attributes) and tag not in VOID:
-            if tag in HOLDERS or tag in BREAKS or tag in SKIPPED:
-                end_block()
-            if tag in RAW:
-                close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
-                at = close.end() if close else len(page)
-            elif not attributes.endswith("/"):
-                skip, depth = tag, 1
-        elif tag in HOLDERS:
+        if not skip and (tag in HOLDERS or tag in BREAKS or tag in SKIPPED):
             end_block()
+        for ends, stops in implied_ends(tag, stack[-1][0]):
+            leave(ends, stops)
+        outside = not skip and tag not in VOID and unwanted(tag, attributes)
+        if tag in RAW:
+            close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
+            at = close.end() if close else len(page)
+        elif tag in VOID:
+            if tag == "br" and not skip:
+                part.append(" ")
+        elif attributes.endswith("/") and (skip or outside or tag not in HOLDERS):
+            continue
+        elif outside or skip or tag not in HOLDERS:
+            stack.append((tag, stack[-1][1]))
+            if outside:
+                skip = len(stack)
+        else:
             parent = stack[-1][1]
             elements.append((parent, f"{elements[parent][1]}>{step(tag, attributes)}"))
             stack.append((tag, len(elements) - 1))
-        elif tag in BREAKS:
-            end_block()
-        elif tag == "br":
-            part.append(" ")
     end_block()
     return out, elements
 
 
-def container(found: list[tuple[int, str]], elements: list[tuple[int, str]]) -> tuple[str, int]:
-    """(path, characters) of the innermost element with most of the page's text."""
-    size = [0] * len(elements)
-    for element, text in found:
+def container(found: list[tuple[int, str, bool]], elements: list[tuple[int, str]]) -> tuple[str, int]:
+    """(path, characters) of the outermost element beside which no content stands."""
+    size, content = [0] * len(elements), [0] * len(elements)
+    for element, text, counts in found:
         size[element] += len(text)
+        content[element] += len(text) * counts
     for number in range(len(elements) - 1, 0, -1):
         size[elements[number][0]] += size[number]
-    best = 0
+        content[elements[number][0]] += content[number]
+    best, last = 0, ""
     for number in range(1, len(elements)):  # parents come before their children
-        if elements[number][0] == best and size[number] > MOST * size[0]:
-            best = number
+        parent, path = elements[number]
+        tag = path[len(elements[parent][1]) + 1 :].partition(".")[0]
+        if parent != best or tag in WHOLE or last in ("article", "main"):
+            continue
+        if size[number] == size[best] or content[number] == content[best] and size[number] > MOST * size[0]:
+            best, last = number, tag
     return elements[best][1], size[best]
 
 
-def text_under(found: list[tuple[int, str]], elements: list[tuple[int, str]], path: str) -> str:
+def text_under(found: list[tuple[int, str, bool]], elements: list[tuple[int, str]], path: str) -> str:
     """Text of the elements on ``path``, joined in page order."""
     inside = [p == path for _, p in elements]
     for number in range(1, len(elements)):
         inside[number] |= inside[elements[number][0]]
-    return " ".join(text for element, text in found if inside[element])
+    return " ".join(text for element, text, _ in found if inside[element])
 
 
 def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,35 @@ def test_main_text_follows_the_host(spark):
     assert html.main_texts(pages.where("false")).collect() == []
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>t</title><body><p>one<p>two</body>",
+        "<head><meta charset=x><p>one<p>two",
+        '<div><p class="ad">buy<p>one</p><p>two</p></div>',
+        '<ul><li class="share">buy<li>one<li>two</ul>',
+        """<p>one</p><div class="ad"><script>document.write('<div>')</script></div><p>two</p>""",
+        '<div><div><div class="ad">buy<span></div></div><p>one</p></div><p>two</p>',
+        '<p>one <span class="ad">buy</p><p>two</p>',
+        '<table><tr><td class="ad">buy<td>one<tr><td>two</table>',
+    ],
+)
+def test_unwanted_elements_end_where_html_ends_them(page):
+    assert [text for _, text, _ in html.blocks(page)[0]] == ["one", "two"]
+
+
+def test_articles_stay_whole(spark):
+    intro, body, rest = (" ".join(prose(seed, n)) for seed, n in ((1, 20), (2, 140), (3, 40)))
+    page = "<body><{0}><h1>Title</h1><p>{1}</p><div class=body><p>{2}</p></div><section><p>{3}</p></section></{0}><div class=teaser>See more</div></body>"
+    table = f"<table><tr><td>{intro}</table>"
+    rows = [(i, "http://a.example/", page.format("article", intro, body, rest + table)) for i in range(3)]
+    rows += [(3, "http://a.example/", f"<body><article><table>{f'<tr><td>{body}' * 50}</table></article></body>")]
+    rows += [(4, "http://b.example/", page.format("div", intro, body, rest))]
+    got = {r["page_id"]: r["text"] for r in html.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    whole = f"Title {intro} {body} {rest}"
+    assert got == {**dict.fromkeys(range(3), f"{whole} {intro}"), 3: " ".join([body] * 50), 4: whole}
+
+
 def test_tool_calls(spark):
     calls = [
         ("c", "3", "2", 3, "add", '{"b": 2.0, "a": 1}'),
