@@ -2,7 +2,9 @@
 
 Every license has a name pattern and a keyword.  ``RULES`` joins the names
 with the wordings of ``FORMS``, from a full grant with a version down to the
-bare name, which gives a few hundred patterns in order of strength.  A text is
+bare name, which gives a few hundred patterns in order of strength.  Short
+names such as SPDX ids count in grants and SPDX lines only, and ``BODIES`` know
+licenses by the wording of their own texts and notices.  A text is
 matched only against rules whose keyword it holds.  Where detections overlap,
 one that lies inside a stronger detection, or inside a longer one as strong,
 is dropped.
@@ -79,6 +81,54 @@ LICENSES = [
     ("cc-by", "cc by|commons by|commons attribution", r"(?:cc|creative commons) by|creative commons attribution"),
 ]
 
+# label, keyword, SPDX id or short name as words; they name a license only where the wording says so
+SHORT_NAMES = [
+    ("mit", "mit", r"mit"),
+    ("apache", "apache", r"apache"),
+    ("bsd", "bsd", r"0?bsd"),
+    ("isc", "isc", r"isc"),
+    ("epl", "epl", r"epl"),
+    ("cpl", "cpl", r"cpl"),
+    ("cpal", "cpal", r"cpal"),
+    ("artistic", "artistic", r"artistic"),
+    ("zlib", "zlib", r"zlib"),
+    ("boost", "bsl", r"bsl(?= 1 0(?: |$))"),
+    ("python", "python|psf", r"python|psf"),
+    ("php", "php", r"php"),
+    ("ruby", "ruby", r"ruby"),
+    ("openssl", "openssl", r"openssl"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("ofl", "ofl", r"ofl"),
+    ("odc-by", "odc by", r"odc by"),
+    ("pddl", "pddl", r"pddl"),
+    ("ogl", "ogl", r"ogl(?: uk)?"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ms-rl", "ms rl", r"ms rl"),
+    ("bsl", "busl|bsl", r"busl|bsl(?= 1 1(?: |$))"),
+    ("elastic", "elastic", r"elastic"),
+]
+
+# label, keyword, wording of a license's own text or notice
+BODIES = [
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "with or without fee", r"permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "source and binary forms", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products"),
+    ("apache-2.0", "use reproduction and distribution", r"terms and conditions for use reproduction and distribution"),
+    ("zlib", "held liable for any damages", r"in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"you just do what the fuck you want to"),
+    ("cc0", "associated a work with this deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("openssl", "openssl project", r"this product includes software developed by the openssl project"),
+    *(
+        (label, "redistribute it", rf"you can redistribute it and or modify it under the terms of the gnu {kind}general public licen[cs]e"
+        r"(?: as published by the free software foundation (?:either )?version (?P<version>\d+(?: \d+)?))?")
+        for label, kind in (("gpl", ""), ("lgpl", "(?:lesser|library) "), ("agpl", "affero "))
+    ),
+]
+
 VERSION = r"(?: licen[cs]e)?(?: international| unported)?(?: version| v)? ?v?(?P<version>\d+(?: \d+)?)"
 GRANT = r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
 
@@ -94,6 +144,17 @@ FORMS = [
 ]
 
 
+# strength as in FORMS, wording around a short name
+SHORT_FORMS = [
+    (0, r"licen[cs]ed under " + GRANT + r"(?:{name})" + VERSION),
+    (1, r"(?:released|distributed|available|published|provided|covered) (?:for use )?under " + GRANT + r"(?:{name})" + VERSION),
+    (2, r"spdx licen[cs]e identifier (?:{name})(?:" + VERSION + r")?"),
+    (3, r"licen[cs]ed under " + GRANT + r"(?:{name})"),
+    (4, r"(?:released|distributed|available|published|provided|covered) (?:for use )?under " + GRANT + r"(?:{name})"),
+]
+BODY_STRENGTH = 2
+
+
 class Rule(NamedTuple):
     strength: int  # 0 is strongest
     confidence: float
@@ -107,10 +168,15 @@ def words_pattern(text: str) -> re.Pattern[bytes]:
     return re.compile(rf"(?<![^ ])(?:{text})(?![^ ])".encode())
 
 
+def rule(strength: int, label: str, keyword: str, text: str) -> Rule:
+    return Rule(strength, FORMS[strength][0], label, tuple(k.encode() for k in keyword.split("|")), words_pattern(text))
+
+
 RULES = [
-    Rule(strength, confidence, label, tuple(k.encode() for k in keyword.split("|")), words_pattern(form.replace("{name}", name)))
-    for strength, (confidence, form) in enumerate(FORMS)
-    for label, keyword, name in LICENSES
+    *(rule(i, label, keyword, form.replace("{name}", name)) for i, (_, form) in enumerate(FORMS) for label, keyword, name in LICENSES),
+    *(rule(i, label, keyword, form.replace("{name}", name)) for i, form in SHORT_FORMS for label, keyword, name in SHORT_NAMES),
+    rule(5, "apache", "apache", r"apache (?:v(?:ersion)? ?)?(?P<version>[12] [01])"),
+    *(rule(BODY_STRENGTH, *body) for body in BODIES),
 ]
 KEYWORDS = sorted({k for rule in RULES for k in rule.keywords})
 PLACES = [(phrase.encode(), words_pattern(phrase), label) for phrase, label in PHRASES.items()]

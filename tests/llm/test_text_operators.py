@@ -233,6 +233,25 @@ def test_license_places_and_overlaps():
     assert [(d.begin, d.end, d.label) for d in found] == [(2, 4, "mit"), (5, 13, "apache-2.0"), (13, 18, "cc-by-sa-4.0")]
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("SPDX-License-Identifier: MIT", ["mit"]),
+        ("SPDX-License-Identifier: Apache-2.0", ["apache-2.0"]),
+        ("SPDX-License-Identifier: BSD-3-Clause", ["bsd-3-clause"]),
+        ("SPDX-License-Identifier: BSL-1.0", ["boost-1.0"]),
+        ("Licensed under MIT.", ["mit"]),
+        ("Apache 2.0", ["apache-2.0"]),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ["mit"]),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted", ["bsd"]),
+        ("redistribute it and/or modify it under the terms", []),
+        ("A study by MIT, written in Python and Ruby", []),
+    ],
+)
+def test_licenses_by_short_name_and_by_wording(text, labels):
+    assert [d.label for d in licenses.scan(text.encode())[2]] == labels
+
+
 def test_license_scan(spark):
     own = {0: None, 1: "", 2: "apache licensed", 3: "GNU General\nPublic-License v3; mit license", 4: "mit license " * 3}
     got = by_id(licenses.license_detections(documents(spark, own)), ["n_words", "phrases"])
