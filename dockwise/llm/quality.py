@@ -61,7 +61,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "lines",
             F.expr(
                 "transform(lines, x -> struct(xxhash64(source, x.line) AS code, x.length AS length, "
-                f"IF(regexp_count(left(x.line, 1000), ' ') < {2 * EDGE - 1}, array(), array("
+                f"IF(size(split(x.line, ' ', {2 * EDGE})) < {2 * EDGE}, array(), array("
                 f"xxhash64(source, 'first', substring_index(x.line, ' ', {EDGE})), "
                 f"xxhash64(source, 'last', substring_index(x.line, ' ', -{EDGE})))) AS edges))"
             ),
