@@ -22,7 +22,7 @@ every text exactly, whatever it holds.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
 
@@ -37,6 +37,7 @@ from dockwise.session import table_path
 
 SPACE = "▁"
 KEPT_WORDS = 150_000  # words after which a worker begins to forget those it has not met again
+SHORT = 40  # letters up to which neighbours are looked through without a heap
 MODEL = "piece_bpe_32k.model"
 
 
@@ -62,6 +63,7 @@ class Pieces(dict):
             level[text[-1]] = (level[text[-1]][0] if text[-1] in level else {}, number, score)
         self.longest = max(map(len, texts))
         self.texts = texts
+        self.ranks = {t: -score for t, (_, score) in texts.items()}
         self.ranked = all(score == int(score) for _, score in texts.values())  # a BPE model
         self.joined = {t[i : i + 2] for t in texts for i in range(len(t) - 1)} if self.ranked else set()
         self.unknown = min(score for _, score, _ in pieces) - 10.0
@@ -143,12 +145,30 @@ class Pieces(dict):
 
     def merge(self, text: str) -> Iterator[list[int]]:
         """The ids of ``text`` by merge ranks, in the lists in which they become final."""
+        if len(text) <= SHORT:
+            yield self.merge_short(text)
+            return
         begin = 0
         for end in range(1, len(text) + 1):
             if end == len(text) or text[end - 1 : end + 1] not in self.joined:
                 yield self.merge_part(text[begin:end])
                 begin = end
 
+    def merge_short(self, text: str) -> list[int]:
+        """As ``merge_part``, by looking through all neighbours each time, which is faster for a few letters."""
+        rank, none = self.ranks.get, float("inf")
+        parts = list(text)
+        near = [rank(a + b, none) for a, b in zip(parts, parts[1:])]  # ranks of neighbours
+        while near and (best := min(near)) < none:
+            i = near.index(best)
+            parts[i] += parts.pop(i + 1)
+            del near[i]
+            if i:
+                near[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(near):
+                near[i] = rank(parts[i] + parts[i + 1], none)
+        return self.ids(parts)
+
     def merge_part(self, text: str) -> list[int]:
         texts, size = self.texts, len(text)
         parts = list(text)  # a part that was joined to the one before it is empty
@@ -168,10 +188,13 @@ class Pieces(dict):
             for a, b in ((before[left], left), (left, after[left])):
                 if a >= 0 and b < size and (found := texts.get(parts[a] + parts[b])):
                     heappush(ready, (-found[1], a, b, len(parts[a]) + len(parts[b])))
+        return self.ids(filter(None, parts))
+
+    def ids(self, parts: Iterable[str]) -> list[int]:
         final = []
-        for part in filter(None, parts):
-            if part in texts:
-                final.append(texts[part][0])
+        for part in parts:
+            if part in self.texts:
+                final.append(self.texts[part][0])
             else:
                 final.extend(self.bytes[b] for b in part.encode("utf-8", "surrogateescape"))
         return final
