@@ -6,11 +6,13 @@ repeats itself.  Lines that many different documents of one source share
 which too little is left without them is rejected as depleted.
 
 Copies of one text must not turn its own lines into boilerplate.  Exact copies
-count as one document.  Near copies differ in altered forms of lines that the
-other copies still hold, while pages under one menu differ in lines of their
-own.  A line therefore counts as shared only if enough different documents
-that hold it also have a line of their own, and half of all that hold it at
-least.  An altered line is known by its first or last words.
+count as one document.  Near copies have nearly all their text in common, a
+fifth of it at most being their own.  A line therefore counts as shared if enough
+different documents hold it beside more text of their own than that, however many
+pages hold nothing else.  Where pages have little besides their menu, it is also
+enough that most of those that hold the line have some other line of their own;
+near copies rather have altered forms of lines that the others still hold.  An
+altered line is known by its first or last words.
 
 A null or empty text has no words and fails.  A null source is a source of its
 own.  Each row is judged by itself, also if its ``doc_id`` is repeated.  Other
@@ -33,6 +35,7 @@ MAX_REPEATED_PCT = 20
 MAX_SOURCE_DOCUMENTS = 20  # different documents of a source that may share a line
 EDGE = 3  # words at either end by which an altered line is known
 MIN_LEFT_PCT = 20  # characters a document must keep without shared lines
+COPY_OWN_PCT = 20  # characters of its own that a near copy can have
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
@@ -129,15 +132,19 @@ def found_lines(counted: DataFrame, common: DataFrame) -> DataFrame:
 
 def shared_lines(found: DataFrame) -> DataFrame:
     """Codes of the common lines that do not owe their number to near copies of one text."""
-    own = found.groupBy("row", "chars").agg(F.sum("length").alias("known")).selectExpr("row", "chars > known AS own")
+    own = (
+        found.groupBy("row", "chars")
+        .agg(F.sum("length").alias("known"))
+        .selectExpr("row", "chars > known AS own", f"100 * (chars - known) > {COPY_OWN_PCT} * chars AS apart")
+    )
     return (
         found.where("whole")
         .join(own, "row")
         .groupBy("code", "version")
-        .agg(F.expr("bool_or(own)").alias("own"))
+        .agg(F.expr("bool_or(own)").alias("own"), F.expr("bool_or(apart)").alias("apart"))
         .groupBy("code")
-        .agg(F.count("*").alias("n"), F.count_if("own").alias("different"))
-        .where(f"different > {MAX_SOURCE_DOCUMENTS} AND 2 * different >= n")
+        .agg(F.count("*").alias("n"), F.count_if("own").alias("own"), F.count_if("apart").alias("apart"))
+        .where(f"apart > {MAX_SOURCE_DOCUMENTS} OR own > {MAX_SOURCE_DOCUMENTS} AND 2 * own >= n")
         .select("code")
     )
 

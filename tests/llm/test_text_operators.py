@@ -160,6 +160,15 @@ def test_long_menus_deplete_documents_but_near_copies_do_not(spark, menu_lines):
     assert kept == {*range(100, 160), *range(200, 300)}
 
 
+def test_pages_of_menu_lines_alone_are_depleted(spark):
+    menu = [" ".join(prose(40 + k, 7)) for k in range(12)]
+    # Each page has another choice of menu lines, and there are far more of them than articles.
+    own = {i: "\n".join(line for k, line in enumerate(menu) if (i + 1) >> k % 9 & 1 or k > 8) for i in range(300)}
+    own |= {i: "\n".join([*menu, " ".join(prose(2000 + i, 90))]) for i in range(400, 500)}
+    rows = documents(spark, own).drop("source").selectExpr("*", "'s' AS source")
+    assert {d for d, (k,) in by_id(quality.judged(rows), ["kept"]).items() if k} == {*range(400, 500)}
+
+
 def line_rules(own):
     def key(line):
         return lower(line.strip(" \t\n\r\x0b\x0c"))
