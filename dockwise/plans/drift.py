@@ -15,7 +15,7 @@ from dockwise.operators.joins import MAX_BROADCAST_ROWS
 from dockwise.plans import trips as trip_plans
 
 RIDE_SHARE = 0.85
-PRECISION = 1e-6  # of the smallest share
+PRECISION = 1e-5  # of the smallest share
 STEPS_PER_ROUND = 8
 
 
