@@ -1,13 +1,18 @@
 """Main text of web pages, found where the pages of a host agree it stands.
 
 First every page names its likely container: the outermost element beside which
-only short texts stand, written as a path of tags and classes with numbers left
-out.  An article, a list or a table is never taken apart.  Spark adds up the votes per host, weighted by the text they
-stand for.  Then every page is read again and gives the text of the elements
-on its host's winning path; a page without that path uses its own container.
+only short texts in elements of their own stand, written as a path of tags and
+classes with numbers left out.  An element that is called an article, or that
+holds text directly, is never taken apart, nor is a list or a table.  Spark adds
+up the votes per host, weighted by the text they stand for.  Then every page is
+read again and gives the text of the elements on its host's winning path; a page
+without that path uses its own container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments never count as text, wherever they stand.
+reader comments do not count as text.  Tags say so for certain, but for the
+header and footer of an article, which belong to it.  Classes and ids are only a
+hint, as ``category-social`` can mark an article about networks: they are not
+followed where the main part of the page would go with them.
 
 A null or empty html gives an empty text.  Pages whose address has no host
 vote together.  Repeated rows are pages of their own; other columns are
@@ -37,11 +42,11 @@ TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noembed", "noframes", "xmp"}
-SKIPPED = RAW | set("head nav header footer aside form button select template svg canvas audio video object dialog menu".split())
+SKIPPED = RAW | set("head nav aside form button select template svg canvas audio video object dialog menu".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a block of text; those of the second group also hold blocks.
 BREAKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address summary hr tr td th legend".split())
-HOLDERS = set("html body main article section div ul ol dl table thead tbody tfoot figure details fieldset center hgroup".split())
+HOLDERS = set("html body main article section header footer div ul ol dl table thead tbody tfoot figure details fieldset center hgroup".split())
 
 BLOCKS = HOLDERS | BREAKS | SKIPPED
 LISTS = set("ul ol menu".split())
@@ -51,31 +56,51 @@ TABLE_STOPS = {"table"}
 IN_HEAD = RAW | set("html head base link meta template".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
-# Words in a class, id or role that mark what is not part of an article.
-OUTSIDE = set(
-    """ad ads advert adverts advertisement advertisements advertising adsense adslot banner banners sponsor sponsored sponsors promo promos
-    promotion sidebar sidebars rail menu menus nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar header masthead
-    footer colophon cookie cookies consent gdpr notice notices alert alerts popup modal overlay newsletter subscribe subscription signup
-    login search social share sharing related recommended recommendations widget widgets comment comments commentlist disqus
-    reply replies respond discussion contentinfo complementary hidden""".split()
+MAIN = {"main", "article"}
+
+# Words in a class, id or role that mark what is not part of an article.  Where an element of the
+# first kind holds most of the page's text, the word may be the article's subject or its place.
+PLACES = set(
+    """banner banners promo promos promotion sidebar sidebars rail menu menus nav navbar navigation breadcrumb breadcrumbs
+    pagination pager toolbar header masthead footer colophon notice notices alert alerts signup login search social share
+    sharing related recommended recommendations sponsor sponsored sponsors widget widgets contentinfo complementary""".split()
+)
+COMMENTS = set("comment comments commentlist disqus reply replies respond discussion".split())
+NEVER_ARTICLES = COMMENTS | set(
+    """ad ads advert adverts advertisement advertisements advertising adsense adslot cookie cookies consent gdpr popup modal
+    overlay newsletter subscribe subscription hidden""".split()
 )
+# Words for an article itself; ``entry-header`` is its title, and nothing inside it is taken apart.
+ARTICLES = set("article post entry story hentry blogpost".split())
+SAYS_WHAT_FOLLOWS = {"has", "with", "no", "without", "category", "tag", "type", "format"}
 
 
-def unwanted(tag: str, attributes: str) -> bool:
-    """Whether an element is outside the article by its tag, class, id or role."""
+def words_of(attributes: str) -> Iterator[list[str]]:
+    """The words of each class, id and role."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for part in "".join(values).lower().split():
+                yield re.split(r"[^a-z]+", part)
+
+
+def unwanted(tag: str, attributes: str, stack: list[tuple[str, int]]) -> set[str]:
+    """Words that put an element in ``stack`` outside the article; its own tag if that alone decides."""
     if tag in SKIPPED:
-        return True
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
+        return {tag}
+    found: set[str] = set()
+    if tag in ("html", "body") or tag in MAIN or not attributes and tag not in ("header", "footer"):
+        return found
+    in_article = any(t in MAIN for t, _ in stack)
+    if tag in ("header", "footer") and not in_article:
+        return {tag}
     for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        for part in value.split() if name in ("class", "id", "role") else ():
-            words = re.split(r"[^a-z]+", part)
-            if words[0] not in ("has", "with", "no", "without") and not OUTSIDE.isdisjoint(words):
-                return True
-    return False
+        if name.lower() == "hidden" or name.lower() == "aria-hidden" and "".join(values).lower() == "true":
+            return {tag}
+    for words in words_of(attributes):
+        if words[0] not in SAYS_WHAT_FOLLOWS:
+            titles = {"header"} if in_article or not ARTICLES.isdisjoint(words) else set()
+            found |= (PLACES | NEVER_ARTICLES).intersection(words) - titles
+    return found
 
 
 def step(tag: str, attributes: str) -> str:
@@ -116,6 +141,7 @@ def blocks(page: str | None) -> tuple[list[tuple[int, str, bool]], list[tuple[in
     out: list[tuple[int, str, bool]] = []
     part: list[str] = []
     skip = at = 0  # height of the stack at the unwanted element the reader is in
+    doubted: dict[int, set[str]] = {}
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(part)).split())
@@ -158,7 +184,8 @@ def blocks(page: str | None) -> tuple[list[tuple[int, str, bool]], list[tuple[in
             end_block()
         for ends, stops in implied_ends(tag, stack[-1][0]):
             leave(ends, stops)
-        outside = not skip and tag not in VOID and unwanted(tag, attributes)
+        words = set() if skip or tag in VOID else unwanted(tag, attributes, stack)
+        outside = bool(words) and (tag in words or tag not in HOLDERS)
         if tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = close.end() if close else len(page)
@@ -173,29 +200,67 @@ def blocks(page: str | None) -> tuple[list[tuple[int, str, bool]], list[tuple[in
                 skip = len(stack)
         else:
             parent = stack[-1][1]
+            if words:
+                doubted[len(elements)] = words
             elements.append((parent, f"{elements[parent][1]}>{step(tag, attributes)}"))
             stack.append((tag, len(elements) - 1))
     end_block()
-    return out, elements
+    return (without_doubted(out, elements, doubted) if doubted else out), elements
+
+
+def tag_of(elements: list[tuple[int, str]], number: int) -> str:
+    return elements[number][1].rpartition(">")[2].partition(".")[0]
+
+
+def without_doubted(
+    found: list[tuple[int, str, bool]], elements: list[tuple[int, str]], doubted: dict[int, set[str]]
+) -> list[tuple[int, str, bool]]:
+    """The blocks outside those elements whose classes rightly say that they are no part of the article."""
+    content, main, article = [0] * len(elements), [False] * len(elements), [False] * len(elements)
+    for element, text, counts in found:
+        content[element] += len(text) * counts
+    under = [False] * len(elements)
+    plain = False  # whether an article stands outside all doubted elements
+    for number in range(1, len(elements)):
+        tag = tag_of(elements, number)
+        main[number], article[number] = tag == "main", tag in MAIN
+        under[number] = under[elements[number][0]] or number in doubted
+        plain |= article[number] and not under[number]
+    for number in range(len(elements) - 1, 0, -1):
+        parent = elements[number][0]
+        content[parent] += content[number]
+        main[parent] |= main[number]
+        article[parent] |= article[number]
+    gone = [False] * len(elements)
+    for number in range(1, len(elements)):
+        words = doubted.get(number, set())
+        most = 2 * content[number] > content[0] and words.isdisjoint(NEVER_ARTICLES)
+        needed = main[number] or not plain and (most or article[number] and words.isdisjoint(COMMENTS))
+        gone[number] = gone[elements[number][0]] or bool(words) and not needed
+    return [block for block in found if not gone[block[0]]]
 
 
 def container(found: list[tuple[int, str, bool]], elements: list[tuple[int, str]]) -> tuple[str, int]:
     """(path, characters) of the outermost element beside which no content stands."""
-    size, content = [0] * len(elements), [0] * len(elements)
+    own, size, content = [0] * len(elements), [0] * len(elements), [0] * len(elements)
     for element, text, counts in found:
-        size[element] += len(text)
+        own[element] += len(text)
         content[element] += len(text) * counts
     for number in range(len(elements) - 1, 0, -1):
+        size[number] += own[number]
         size[elements[number][0]] += size[number]
         content[elements[number][0]] += content[number]
-    best, last = 0, ""
+    size[0] += own[0]
+    best, whole = 0, False
     for number in range(1, len(elements)):  # parents come before their children
         parent, path = elements[number]
-        tag = path[len(elements[parent][1]) + 1 :].partition(".")[0]
-        if parent != best or tag in WHOLE or last in ("article", "main"):
+        if parent != best or whole or tag_of(elements, number) in WHOLE:
             continue
-        if size[number] == size[best] or content[number] == content[best] and size[number] > MOST * size[0]:
-            best, last = number, tag
+        beside = content[number] == content[best] and size[number] > MOST * size[0] and not own[best]
+        if size[number] == size[best] or beside:
+            best = number
+            last = path.rpartition(">")[2]
+            whole = not (MAIN | ARTICLES).isdisjoint(re.split(r"[^a-z]+", last.lower()))
     return elements[best][1], size[best]
 
 

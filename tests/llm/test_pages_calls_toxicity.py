@@ -59,6 +59,36 @@ def test_articles_stay_whole(spark):
     assert got == {**dict.fromkeys(range(3), f"{whole} {intro}"), 3: " ".join([body] * 50), 4: whole}
 
 
+TEXT = " ".join(prose(5, 80))
+FORMS = {
+    "a class names the subject": ("<div class='post category-social'><h1>T</h1><p>{0}</p></div>", "T {0}"),
+    "an id names the subject": ("<div id='search-engines'><h2>T</h2><p>{0}</p></div>", "T {0}"),
+    "a class names the columns": ("<div class='content-sidebar-wrap'><main><p>{0}</p></main><div class='sidebar'><p>{0}</p></div></div>", "{0}"),
+    "short title and lead": ("<div class='post'><h3>My title</h3><p>Short lead.</p><div class='body'><p>{0}</p></div></div>", "My title Short lead. {0}"),
+    "short last block": ("<div><div class='body'><p>{0}</p></div><p>The end.</p></div>", "{0} The end."),
+    "the article's own header": ("<article><header class='entry-header'><h1>T</h1></header><p>{0}</p><footer>By A</footer></article>", "T {0} By A"),
+    "a header without article tag": ("<div class='entry'><div class='entry-header'>T</div><div><p>{0}</p></div></div>", "T {0}"),
+    "comments longer than the text": ("<div class='post'><p>{0}</p></div><div class='comments'><article><p>{0}</p><p>{0}</p></article></div>", "{0}"),
+    "related articles beside the text": ("<article><p>{0}</p></article><div class='related'><article><p>{0}</p><p>{0}</p></article></div>", "{0}"),
+    "a long notice": ("<div id='cookie-notice'><p>{0}</p><p>{0}</p></div><div><p>{0}</p></div>", "{0}"),
+    "an article inside a marked element": ("<div class='promo'><article><p>{0}</p></article></div><div class='menu'>{0}</div>", "{0}"),
+}
+
+
+@pytest.mark.parametrize("form", FORMS)
+def test_page_forms_keep_the_whole_article_and_nothing_else(form):
+    page, text = FORMS[form]
+    around = f"<html><body><header>Site</header><nav><a>Home</a></nav><div class='ad'>Buy</div>{page.format(TEXT)}<footer>end</footer>"
+    found, elements = html.blocks(around)
+    assert html.text_under(found, elements, html.container(found, elements)[0]) == text.format(TEXT)
+
+
+def test_a_very_long_page():
+    words = " ".join(prose(6, 300))
+    found, elements = html.blocks("<article>" + f"<p>{words}</p>" * 1000 + "</article>")
+    assert html.text_under(found, elements, html.container(found, elements)[0]) == " ".join([words] * 1000)
+
+
 def test_tool_calls(spark):
     calls = [
         ("c", "3", "2", 3, "add", '{"b": 2.0, "a": 1}'),
