@@ -142,9 +142,10 @@ def run_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     members = written(members, "clusters")
     digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
     spread = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    every = spread.agg(F.sum("cluster_inertia").alias("inertia"))
     # One row per centroid.
-    facts = spread.crossJoin(every).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    facts = spread.withColumn("inertia", spread.select(F.sum("cluster_inertia")).scalar()).join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"
+    )
     return members.join(F.broadcast(facts), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )

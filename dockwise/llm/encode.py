@@ -1,14 +1,16 @@
 """SentencePiece encoding, and exact decoding.
 
-The scores of a BPE model are merge ranks.  Its words are encoded by joining
-neighbours in the order of those ranks.  Two letters that stand side by side
-in no piece are never joined, so a word is cut there and every part is final.
-
-The scores of a unigram model are log probabilities.  Its words are cut into
-pieces so that the sum of their scores is highest.  The search reads the text once.  A piece has a greatest
-length, so only the last few positions can still begin one: as soon as the
-best paths to all of them run through one boundary, the ids before it are
-final and are handed out, and the search forgets what lies behind.
+Words are cut into pieces so that the sum of their scores is highest.  The
+search reads the text once.  A piece has a greatest length, so only the last few
+positions can still begin one: as soon as the best paths to all of them run
+through one boundary, the ids before it are final and are handed out, and the
+search forgets what lies behind.
+
+The scores of a unigram model are log probabilities.  Those of a BPE model are
+the ranks by which neighbours are joined, and do not add up.  There a piece may
+follow another only if the two, joined into one text, are cut into just these
+two again.  Every text has one path of such neighbours, and it is the one that
+joining by rank gives.
 
 Pieces take a space only at their front.  No piece therefore reaches over the
 start of a word, and a word's ids do not depend on its neighbours: tasks keep the
@@ -22,9 +24,8 @@ every text exactly, whatever it holds.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from dockwise.session import table_path
 
 SPACE = "▁"
 KEPT_WORDS = 150_000  # words after which a worker begins to forget those it has not met again
-SHORT = 40  # letters up to which neighbours are looked through without a heap
+KEPT_PAIRS = 300_000  # pairs of pieces a worker remembers as neighbours or not
 MODEL = "piece_bpe_32k.model"
 
 
@@ -62,10 +63,10 @@ class Pieces(dict):
                 level = level.setdefault(letter, ({}, -1, 0.0))[0]
             level[text[-1]] = (level[text[-1]][0] if text[-1] in level else {}, number, score)
         self.longest = max(map(len, texts))
-        self.texts = texts
         self.ranks = {t: -score for t, (_, score) in texts.items()}
         self.ranked = all(score == int(score) for _, score in texts.values())  # a BPE model
-        self.joined = {t[i : i + 2] for t in texts for i in range(len(t) - 1)} if self.ranked else set()
+        self.neighbours: dict[int, dict[int, bool]] = {}
+        self.pairs = 0
         self.unknown = min(score for _, score, _ in pieces) - 10.0
         self.parts = [
             bytes([int(t[3:5], 16)]) if i in own else t.replace(SPACE, " ").encode() for i, (t, _, _) in enumerate(pieces)
@@ -87,13 +88,17 @@ class Pieces(dict):
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """The ids of ``text``, in the lists in which they become final."""
-        letters, longest, size = self.letters, self.longest, len(text)
+        if self.ranked and len(text) <= 2 * self.longest:
+            yield self.short(text)
+            return
+        letters, longest, size, ranked = self.letters, self.longest, len(text), self.ranked
         low, unknown, spare = float("-inf"), self.unknown, 4 * self.longest
         base = 0  # boundary up to which ids are final
         # By position from base on: best score, where its last piece begins, and that piece (-1: unknown character).
         best = [low] * (min(size, spare) + 1)
         back, piece = [0] * len(best), [-1] * len(best)
         best[0] = 0.0
+        follows: dict[int, bool] = {}
         for start in range(size):
             at = start - base
             if at >= 2 * longest and at % longest == 0:
@@ -115,6 +120,8 @@ class Pieces(dict):
                 back += [0] * more
                 piece += [-1] * more
             score, level, end = best[at], letters, at
+            if ranked:
+                follows = self.neighbours.setdefault(piece[at], {})
             for letter in text[start : start + longest]:
                 step = level.get(letter)
                 if step is None:
@@ -122,7 +129,11 @@ class Pieces(dict):
                 level, number, gain = step
                 end += 1
                 if number >= 0:
-                    gain += score
+                    if ranked:
+                        fit = follows.get(number)
+                        gain = 0.0 if (self.fits(piece[at], number) if fit is None else fit) else low
+                    else:
+                        gain += score
                     if gain > best[end]:
                         best[end], back[end], piece[end] = gain, start, number
             if score + unknown > best[at + 1] and letters.get(text[start], (0, -1))[1] < 0:
@@ -130,6 +141,21 @@ class Pieces(dict):
         if size > base:
             yield self.path(text, base, size, back, piece)
 
+    def short(self, text: str) -> list[int]:
+        """The same search by a BPE model over a text that the window holds as a whole."""
+        size, letters, neighbours = len(text), self.letters, self.neighbours
+        back, piece = list(range(-1, size)), [-1] * (size + 1)
+        for start in range(size):
+            follows, level, end = neighbours.get(piece[start], {}), letters, start
+            for letter in text[start:]:
+                if letter not in level:
+                    break
+                level, number, _ = level[letter]
+                end += 1
+                if number >= 0 and (follows[number] if number in follows else self.fits(piece[start], number)):
+                    back[end], piece[end] = start, number
+        return self.path(text, 0, size, back, piece)
+
     def path(self, text: str, base: int, at: int, back: list[int], piece: list[int]) -> list[int]:
         """Ids of the best path from ``base`` to ``at``."""
         final = []
@@ -143,19 +169,19 @@ class Pieces(dict):
             at = start
         return final[::-1]
 
-    def merge(self, text: str) -> Iterator[list[int]]:
-        """The ids of ``text`` by merge ranks, in the lists in which they become final."""
-        if len(text) <= SHORT:
-            yield self.merge_short(text)
-            return
-        begin = 0
-        for end in range(1, len(text) + 1):
-            if end == len(text) or text[end - 1 : end + 1] not in self.joined:
-                yield self.merge_part(text[begin:end])
-                begin = end
-
-    def merge_short(self, text: str) -> list[int]:
-        """As ``merge_part``, by looking through all neighbours each time, which is faster for a few letters."""
+    def fits(self, left: int, right: int) -> bool:
+        """Whether a BPE model cuts the joined text of two pieces into these two; a ``left`` of -1 is no piece."""
+        if self.pairs >= KEPT_PAIRS:
+            self.neighbours.clear()
+            self.pairs = 0
+        pair = [self.all[i][0] for i in (left, right) if i >= 0]
+        fit = self.joined("".join(pair)) == pair
+        self.neighbours.setdefault(left, {})[right] = fit
+        self.pairs += 1
+        return fit
+
+    def joined(self, text: str) -> list[str]:
+        """The pieces of a short text, by joining neighbours in the order of their ranks."""
         rank, none = self.ranks.get, float("inf")
         parts = list(text)
         near = [rank(a + b, none) for a, b in zip(parts, parts[1:])]  # ranks of neighbours
@@ -167,43 +193,12 @@ class Pieces(dict):
                 near[i - 1] = rank(parts[i - 1] + parts[i], none)
             if i < len(near):
                 near[i] = rank(parts[i] + parts[i + 1], none)
-        return self.ids(parts)
-
-    def merge_part(self, text: str) -> list[int]:
-        texts, size = self.texts, len(text)
-        parts = list(text)  # a part that was joined to the one before it is empty
-        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        # (rank, left part, right part, length of both): the best rank first, then the leftmost.
-        ready = [(-texts[text[i : i + 2]][1], i, i + 1, 2) for i in range(size - 1) if text[i : i + 2] in texts]
-        heapify(ready)
-        while ready:
-            _, left, right, length = heappop(ready)
-            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != length:
-                continue  # one of them has been joined to another since
-            parts[left] += parts[right]
-            parts[right] = ""
-            after[left] = after[right]
-            if after[left] < size:
-                before[after[left]] = left
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b < size and (found := texts.get(parts[a] + parts[b])):
-                    heappush(ready, (-found[1], a, b, len(parts[a]) + len(parts[b])))
-        return self.ids(filter(None, parts))
-
-    def ids(self, parts: Iterable[str]) -> list[int]:
-        final = []
-        for part in parts:
-            if part in self.texts:
-                final.append(self.texts[part][0])
-            else:
-                final.extend(self.bytes[b] for b in part.encode("utf-8", "surrogateescape"))
-        return final
+        return parts
 
     def __missing__(self, word: str) -> bytes:
         out = self.older.get(word)
         if out is None:
-            parts = (self.merge if self.ranked else self.stream)(SPACE + word)
-            out = np.array([i for part in parts for i in part], np.int32).tobytes()
+            out = np.array([i for final in self.stream(SPACE + word) for i in final], np.int32).tobytes()
         if len(word) <= 64:
             if len(self) >= KEPT_WORDS:
                 self.older = dict(self)

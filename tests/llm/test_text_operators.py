@@ -209,6 +209,7 @@ def test_encoding_restores_every_text(spark, folder):
 
 def test_streamed_ids_are_the_best_path():
     pieces = encode.Pieces.load()
+    pieces.ranked = False  # its scores added up, as if they were log probabilities
     score = {t: (s, i) for i, (t, s, usable) in enumerate(pieces.all) if usable and not t.startswith("<0x")}
     for seed in range(20):
         text = "▁" + "▁".join(prose(seed, 15)) + "ion" * 30
@@ -230,9 +231,12 @@ def test_ids_are_those_of_sentencepiece():
     model = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{encode.MODEL}")
     pieces = encode.Pieces.load()
     samples = ["representation", "The internationalization of representations, unbelievably.", "ion" * 300, "日本語のテキスト 中文"]
+    samples += ["".join(prose(1, 20_000)), "ab" * 4000, "日本" * 300]  # long texts without spaces
     for text in [*samples, *(" ".join(prose(seed, 200)) for seed in range(20))]:
         assert pieces.encode(text).tolist() == model.encode(text)
     assert len(pieces.encode("representation")) == 1
+    # Ids leave the window while the text is read.
+    assert max(map(len, pieces.stream("".join(prose(2, 20_000))))) < 4 * pieces.longest
 
 
 def test_license_places_and_overlaps():
