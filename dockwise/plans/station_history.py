@@ -15,14 +15,8 @@ from dockwise.session import fresh_path
 from dockwise.sources import tables
 
 
-def station_outages(readings: DataFrame) -> DataFrame:
-    """Longest runs of readings in which a station had no bike (empty) or no free dock (full).
-
-    ``readings`` has one row per snapshot and station (``flatten_snapshots``).
-    A reading whose count is unknown is left out, and a snapshot without the
-    station ends nothing.  An outage ends at the first later reading without
-    the problem; one that lasts has no end and no length.
-    """
+def outage_runs(readings: DataFrame) -> DataFrame:
+    """Every outage with the time of the last reading that shows it (``last_at``); see ``station_outages``."""
     problems = readings.selectExpr(
         "station_id",
         "snapshot_ts",
@@ -30,19 +24,30 @@ def station_outages(readings: DataFrame) -> DataFrame:
         "named_struct('problem', 'full', 'shown', free_bases = 0)))",
     ).where("shown IS NOT NULL")
     series = "OVER (PARTITION BY station_id, problem ORDER BY snapshot_ts)"
-    runs = (
+    return (
         problems.selectExpr("*", f"lag(shown, 1, false) {series} AS before", f"lead(snapshot_ts) {series} AS next_ts")
         .selectExpr("*", f"count_if(shown AND NOT before) {series} AS run")
         .where("shown")
         .groupBy("station_id", "problem", "run")
         .agg(
             F.min("snapshot_ts").alias("started_at"),
+            F.max("snapshot_ts").alias("last_at"),
             F.expr("max_by(next_ts, snapshot_ts) AS ended_at"),
             F.count("*").alias("readings"),
         )
     )
+
+
+def station_outages(readings: DataFrame) -> DataFrame:
+    """Longest runs of readings in which a station had no bike (empty) or no free dock (full).
+
+    ``readings`` has one row per snapshot and station (``flatten_snapshots``).
+    A reading whose count is unknown is left out, and a snapshot without the
+    station ends nothing.  An outage ends at the first later reading without
+    the problem; one that lasts has no end and no length.
+    """
     length = "CAST(CAST(ended_at - started_at AS INTERVAL SECOND) AS DECIMAL(18, 6))"
-    return runs.selectExpr(
+    return outage_runs(readings).selectExpr(
         "station_id", "problem", "started_at", "ended_at", "readings", f"CAST({length} AS DOUBLE) / 60 AS minutes"
     )
 
