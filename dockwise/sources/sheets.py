@@ -122,14 +122,14 @@ def check_header(columns: list[str], layout: SheetLayout) -> None:
 def take_positions(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     """Select the day and the measures by position, after the header check.
 
-    Dropping the unused positions (P3) and renaming the free-text headers
-    (P4) happen in one projection; values stay as typed.
+    Unused positions are dropped and free-text headers renamed in one
+    projection.  Values stay as typed; text that is no date gives a null day.
     """
     check_header(sheet.columns, layout)
     # Free-text headers may hold dots or spaces, so columns are renamed by position.
     positional = sheet.toDF(*[f"c{i + 1}" for i in range(len(sheet.columns))])
     measures = [f"CAST(c{pos} AS BIGINT) AS {name}" for pos, name in sorted(layout.measures.items())]
-    return positional.selectExpr("CAST(c1 AS DATE) AS day", *measures)
+    return positional.selectExpr("try_cast(c1 AS DATE) AS day", *measures)
 
 
 def read_sheet_export(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> DataFrame:

@@ -86,9 +86,10 @@ def test_sheet_csv_export_reads_by_position(spark, scratch):
         fh.write(",".join(f'"{h}"' for h in header) + "\n")
         fh.write("2019-03-01,1,2,3,0,10,20,30,marzo,viernes,2019,\n")
         fh.write("2019-03-02,NA,2,3,0,10,20,30,marzo,sábado,2019,nota\n")
+        fh.write("pendiente,5,2,7,0,10,20,30,marzo,,2019,\n")
     got = ledger.annual_signups(read_sheet_export(spark, path, fmt="csv")).orderBy("day").collect()
     assert [(r.annual_no_card, r.annual_total, r.cum_annual_total, r.month, r.year) for r in got] == [
-        (1, 3, 30, 3, 2019), (None, 3, 30, 3, 2019)]
+        (5, 7, 30, None, None), (1, 3, 30, 3, 2019), (None, 3, 30, 3, 2019)]
 
 
 def test_profile_csv_matches_profile(spark, data_root):
