@@ -15,17 +15,22 @@ from dockwise.session import fresh_path
 from dockwise.sources import tables
 
 
-def outage_runs(readings: DataFrame) -> DataFrame:
-    """Every outage with the time of the last reading that shows it (``last_at``); see ``station_outages``."""
-    problems = readings.selectExpr(
+def problem_readings(readings: DataFrame) -> DataFrame:
+    """Per reading and problem (empty, full), whether the station shows it; unknown counts are left out."""
+    return readings.selectExpr(
         "station_id",
         "snapshot_ts",
         "inline(array(named_struct('problem', 'empty', 'shown', dock_bikes = 0), "
         "named_struct('problem', 'full', 'shown', free_bases = 0)))",
     ).where("shown IS NOT NULL")
+
+
+def outage_runs(readings: DataFrame) -> DataFrame:
+    """Every outage with the time of the last reading that shows it (``last_at``); see ``station_outages``."""
     series = "OVER (PARTITION BY station_id, problem ORDER BY snapshot_ts)"
     return (
-        problems.selectExpr("*", f"lag(shown, 1, false) {series} AS before", f"lead(snapshot_ts) {series} AS next_ts")
+        problem_readings(readings)
+        .selectExpr("*", f"lag(shown, 1, false) {series} AS before", f"lead(snapshot_ts) {series} AS next_ts")
         .selectExpr("*", f"count_if(shown AND NOT before) {series} AS run")
         .where("shown")
         .groupBy("station_id", "problem", "run")

@@ -92,16 +92,21 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
     Snapshots of equal time are copies of one delivery, so copies are dropped
     while a snapshot is still a single row, and each list is unpacked last.
+    """
+    return unpack_snapshots(snapshots.groupBy("snapshot_ts").agg(F.min("stations").alias("stations")))
+
+
+def unpack_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot row and station id.
+
     Elements without an id are left out.  Of several elements with one id the
     least is kept, so the choice is deterministic.
     """
     fields = ", ".join(f"'{c}', s.{'id' if c == 'station_id' else c}" for c in FLAT_SNAPSHOT_COLUMNS[1:])
     return (
-        snapshots.groupBy("snapshot_ts")
-        .agg(F.min("stations").alias("reported"))
-        .selectExpr(
+        snapshots.selectExpr(
             "snapshot_ts",
-            f"sort_array(transform(filter(reported, s -> s.id IS NOT NULL), s -> named_struct({fields}))) AS sorted",
+            f"sort_array(transform(filter(stations, s -> s.id IS NOT NULL), s -> named_struct({fields}))) AS sorted",
         )
         .selectExpr(
             "snapshot_ts", "inline(filter(sorted, (s, i) -> i = 0 OR s.station_id <> get(sorted, i - 1).station_id))"

@@ -63,14 +63,14 @@ CALENDAR_SQL = [
 
 
 def clean_trips(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STATIONS,
-                bad_months: Sequence[int] = DROPPED_MONTHS) -> DataFrame:
+                bad_months: Sequence[int] = DROPPED_MONTHS, extra: Sequence[str] = ()) -> DataFrame:
     """Cleaned trips: parsed departure time, calendar fields, unusable rows dropped.
 
     Repeated extract rows stay repeated.  A row is dropped when its time is
     unreadable, when either station is null or a workshop station, or when
     it departs in a dropped month.  The station tests are pushed into the
     Parquet scan.  Expressions are given as SQL text, so the plan is built
-    with a handful of calls to the JVM.
+    with a handful of calls to the JVM.  ``extra`` names raw columns to keep.
     """
     bad = _in_list(bad_stations)
     staged = extracts.where(
@@ -84,6 +84,7 @@ def clean_trips(extracts: DataFrame, bad_stations: Sequence[int] = WORKSHOP_STAT
         f"{UNPLUG_TS_SQL} AS unplug_ts",
         "travel_time",
         "age_range",
+        *extra,
     )
     return staged.where(
         f"unplug_ts IS NOT NULL AND month(unplug_ts) NOT IN ({_in_list(bad_months)})"

@@ -41,3 +41,14 @@ def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) ->
     if not newest:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(root, newest["batch"], newest["attempt"]))
+
+
+def read_all_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of every finished version with their ``batch``, for streams that write only what changed."""
+    own = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    finished = if_written(lambda: spark.read.schema(FINISHED_SCHEMA).json(f"{root}/finished"))
+    if finished is None:
+        return spark.createDataFrame([], own).drop("attempt")
+    # A replayed batch is recorded twice; both attempts hold the same rows.
+    last = finished.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return spark.read.schema(own).parquet(f"{root}/versions").join(last, ["batch", "attempt"], "left_semi").drop("attempt")
