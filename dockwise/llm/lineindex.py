@@ -7,7 +7,8 @@ code's own bit is its place, so ``n`` codes use places 0 to n - 1 with nothing
 wasted and no keys stored beside the fingerprints.
 
 Spark builds the shards, one bounded group each, and writes them to the shared
-work folder.  Tasks read only the shards they need, one at a time.
+work folder.  Tasks read only the shards they need and hold a few of them
+(``HELD_SHARDS``).  Codes for a larger index are best sorted by shard.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from dockwise.llm.wordhash import BYTE_BASE, MASK, mix
 from dockwise.session import fresh_path
 
 SHARD_LINES = 500_000  # lines in a shard, about 7 MB
+HELD_SHARDS = 8  # shards a task keeps in memory
 SPARE = 2  # bits per code on each level
 
 INDEX = "shard int, sizes array<bigint>, bits binary, fingerprints binary, counts binary"
@@ -83,6 +85,10 @@ def shard_of(codes: np.ndarray, shards: int) -> np.ndarray:
     return ((codes >> np.uint64(1)) % np.uint64(shards)).astype(np.int64)
 
 
+def shard_sql(code: str, shards: int) -> str:
+    return f"CAST(shiftrightunsigned({code}, 1) % {shards} AS INT)"
+
+
 def build_shards(rows: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """One index row per shard in a task's rows, which hold whole shards only."""
     table = pa.Table.from_batches(rows, schema=pa.schema([("code", pa.int64()), ("n", pa.int64())]))
@@ -113,7 +119,8 @@ class LineIndex:
 
     def __init__(self, path: str, shards: int):
         self.path, self.shards = path, shards
-        self.last: tuple[int, Shard | None] | None = None
+        self.fits = shards <= HELD_SHARDS  # a task can hold the whole index
+        self.held: dict[int, Shard] = {}
 
     @classmethod
     def write(cls, lines: DataFrame) -> LineIndex:
@@ -122,7 +129,7 @@ class LineIndex:
         shards = max(1, -(-lines.count() // SHARD_LINES))
         path = fresh_path(spark, "line-index")
         (
-            lines.selectExpr("code", "n", f"CAST(shiftrightunsigned(code, 1) % {shards} AS INT) AS shard")
+            lines.selectExpr("code", "n", f"{shard_sql('code', shards)} AS shard")
             .repartition(shards, "shard")
             .select("code", "n")
             .mapInArrow(partial(build_shards, shards=shards), INDEX)
@@ -132,21 +139,23 @@ class LineIndex:
         return cls(path, shards)
 
     def shard(self, number: int) -> Shard:
-        """One shard, kept until another is asked for."""
-        if self.last is None or self.last[0] != number:
+        """One shard; the one read first makes room when too many are held."""
+        if number not in self.held:
+            if len(self.held) >= HELD_SHARDS:
+                del self.held[next(iter(self.held))]
             system, folder = pyarrow.fs.FileSystem.from_uri(self.path if ":" in self.path else f"file://{self.path}")
             folder = f"{folder}/shard={number}"
             found = []
             if system.get_file_info(folder).type == pyarrow.fs.FileType.Directory:
                 found = ds.dataset(folder, format="parquet", filesystem=system).to_table().to_pylist()
             row = found[0] if found else {"sizes": [], "bits": b"", "fingerprints": b"", "counts": b""}
-            self.last = number, Shard(
+            self.held[number] = Shard(
                 row["sizes"],
                 np.frombuffer(row["bits"], np.uint8),
                 np.frombuffer(row["fingerprints"], np.uint64),
                 np.frombuffer(row["counts"], np.uint32),
             )
-        return self.last[1]
+        return self.held[number]
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """The count of each code, 0 if not indexed."""

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 
-from dockwise.llm import decontaminate, encode, licenses, linededup, quality, repeats, simhash
+from dockwise.llm import decontaminate, encode, licenses, linededup, lineindex, quality, repeats, simhash
 from tests.llm.rows import documents, prose, saved, texts
 
 SPACED, PLAIN = r"[^\x20\x09-\x0D]+", r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -190,8 +192,6 @@ def test_line_dedup(spark, folder):
 
 
 def test_line_index_holds_every_code_and_no_other(spark, monkeypatch):
-    from dockwise.llm import lineindex
-
     monkeypatch.setattr(lineindex, "SHARD_LINES", 700)
     codes = np.unique(np.random.default_rng(5).integers(-(2**63), 2**63, 5000))
     rows = [(int(c), i + 1) for i, c in enumerate(codes)]
@@ -201,6 +201,31 @@ def test_line_index_holds_every_code_and_no_other(spark, monkeypatch):
     assert not index.count(codes.view(np.uint64) + np.uint64(1)).any()
 
 
+def test_a_large_line_index_gets_the_codes(spark, tmp_path, monkeypatch):
+    """Beyond the shards a task can hold, the result stays the same, and reads do not grow with the text."""
+    monkeypatch.setattr(lineindex, "SHARD_LINES", 6)
+    common = [" ".join(prose(300 + k, 4)) for k in range(120)]
+    own = {i: "\n".join([*common[i % 7 :: 3], f"own {i}", "", *common[i % 5 :: 4]]) for i in range(200)}
+    own |= {i: own[3] for i in range(200, 300)} | {300: None, 301: "", 302: common[1].upper() + "\r\n" + "x\n" * 50_000}
+    docs = documents(spark, own)
+    index = linededup.common_lines(docs)
+    assert index.shards > lineindex.HELD_SHARDS and not index.fits
+    want = {d: (n, gone, sha(t)) for d, n, gone, t in line_rules(own)}
+    folder = saved(str(tmp_path), documents=docs)
+    assert by_id(linededup.run_line_dedup(spark, folder), ["n_lines", "n_dropped", "kept_sha256"]) == want
+    cleaned = linededup.drop_common_lines(spark, docs, folder)
+    assert cleaned.schema == docs.schema
+    assert {d: t or "" for d, (t,) in by_id(cleaned, ["text"]).items()} == {d: t for d, _, _, t in line_rules(own)}
+
+    opened, shard = [], lineindex.Shard
+    monkeypatch.setattr(lineindex, "Shard", lambda *arrays: opened.append(1) or shard(*arrays))
+    codes = np.random.default_rng(3).integers(0, 2**63, 40_000).astype(np.uint64)
+    codes = codes[np.argsort(lineindex.shard_of(codes, index.shards), kind="stable")].view(np.int64)
+    batches = (pa.record_batch({"name": pa.nulls(500), "code": part}) for part in np.split(codes, 80))
+    assert sum(b.num_rows for b in linededup.indexed_codes(batches, index)) == 0
+    assert len(opened) == index.shards
+
+
 def test_encoding_restores_every_text(spark, folder):
     found = {r["doc_id"]: r for r in encode.run_encoded(spark, folder).collect()}
     assert all(r["restored"] and len(r["ids"]) == r["n_tokens"] for r in found.values())
@@ -277,6 +302,43 @@ def test_license_scan(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"),
+        ("http://creativecommons.org/licenses/by/3.0/deed.de", "cc-by-3.0"),
+        ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0"),
+        ("https://opensource.org/licenses/MIT", "mit"),
+        ("https://opensource.org/licenses/BSD-3-Clause", "bsd-3-clause"),
+        ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+        ("https://www.gnu.org/licenses/gpl-3.0.html", "gpl-3.0"),
+        ("License: MIT", "mit"),
+        ("MIT Licensed", "mit"),
+        ("Apache licenses nobody; the by-laws of creativecommons members", None),
+    ],
+)
+def test_links_and_short_notes_name_licenses(text, label):
+    assert {d.label for d in licenses.scan(f"See {text} for terms".encode())[2]} == ({label} if label else set())
+
+
+def test_plain_phrases_match_a_search_word_by_word(spark):
+    words = ["gnu", "General", "public", "LICENSE", "apache", "license", "mit", "cc", "by", "x", "é", "cc-by", "(mit)"]
+    pick = random.Random(11)
+    own = {i: pick.choice(" \n").join(pick.choices(words, k=n)) for i, n in enumerate([0, 1, 2, 3, *[60] * 40, 30_000])}
+    want = {}
+    for doc, text in own.items():
+        found = re.findall(PLAIN, lower(text))
+        places = [
+            (at, label)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(found))
+            if found[at : at + len(phrase.split())] == phrase.split()
+        ]
+        want[doc] = len(found), sorted(places)
+    got = by_id(licenses.license_detections(documents(spark, own)), ["n_words", "phrases"])
+    assert {d: (n, sorted((p["begin"], p["label"]) for p in places)) for d, (n, places) in got.items()} == want
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark).where("false")
     folder = saved(str(tmp_path), documents=none, benchmark=spark.createDataFrame([], "item_id string, text string"))
