@@ -4,7 +4,7 @@ Every license has a name pattern and a keyword.  ``RULES`` joins the names
 with the wordings of ``FORMS``, from a full grant with a version down to the
 bare name, which gives a few hundred patterns in order of strength.  Short
 names such as SPDX ids count in grants and SPDX lines only, and ``BODIES`` know
-licenses by the wording of their own texts and notices.  A text is
+licenses by the wording of their own texts and notices, and ``MARKS`` by links and short notes.  A text is
 matched only against rules whose keyword it holds.  Where detections overlap,
 one that lies inside a stronger detection, or inside a longer one as strong,
 is dropped.
@@ -129,14 +129,31 @@ BODIES = [
     ),
 ]
 
+# label, keyword, link or short note as words
+MARKS = [
+    ("cc-by", "creativecommons org", r"creativecommons org licen[cs]es by(?: (?P<version>\d \d))?"),
+    ("cc-by-sa", "creativecommons org", r"creativecommons org licen[cs]es by sa(?: (?P<version>\d \d))?"),
+    ("cc-by-nd", "creativecommons org", r"creativecommons org licen[cs]es by nd(?: (?P<version>\d \d))?"),
+    ("cc-by-nc", "creativecommons org", r"creativecommons org licen[cs]es by nc(?: (?P<version>\d \d))?"),
+    ("cc-by-nc-sa", "creativecommons org", r"creativecommons org licen[cs]es by nc sa(?: (?P<version>\d \d))?"),
+    ("cc-by-nc-nd", "creativecommons org", r"creativecommons org licen[cs]es by nc nd(?: (?P<version>\d \d))?"),
+    ("cc0", "creativecommons org", r"creativecommons org publicdomain zero(?: 1 0)?"),
+    ("apache", "apache org", r"apache org licen[cs]es(?: licen[cs]e(?: (?P<version>\d \d))?)?"),
+    ("mit", "mit", r"licen[cs]e mit|mit licen[cs]ed"),
+    ("apache", "apache", r"licen[cs]e apache|apache licen[cs]ed"),
+    ("bsd", "bsd", r"licen[cs]e bsd|bsd licen[cs]ed"),
+    ("isc", "isc", r"licen[cs]e isc|isc licen[cs]ed"),
+]
+
 VERSION = r"(?: licen[cs]e)?(?: international| unported)?(?: version| v)? ?v?(?P<version>\d+(?: \d+)?)"
 GRANT = r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+LISTED = r"(?:spdx licen[cs]e identifier|(?:opensource|spdx|gnu) org licen[cs]es?)"  # an SPDX line or a link
 
 # confidence, wording around a name; strongest first
 FORMS = [
     (1.0, r"licen[cs]ed under " + GRANT + r"(?:{name})" + VERSION),
     (1.0, r"(?:released|distributed|available|published|provided|covered|free) (?:for use )?(?:under|by) " + GRANT + r"(?:{name})" + VERSION),
-    (0.95, r"spdx licen[cs]e identifier (?:{name})(?:" + VERSION + r")?"),
+    (0.95, LISTED + r" (?:{name})(?:" + VERSION + r")?"),
     (0.9, r"licen[cs]ed under " + GRANT + r"(?:{name})"),
     (0.9, r"(?:released|distributed|available|published|provided|covered|free) (?:for use )?(?:under|by) " + GRANT + r"(?:{name})"),
     (0.8, r"(?:{name})" + VERSION),
@@ -148,7 +165,7 @@ FORMS = [
 SHORT_FORMS = [
     (0, r"licen[cs]ed under " + GRANT + r"(?:{name})" + VERSION),
     (1, r"(?:released|distributed|available|published|provided|covered) (?:for use )?under " + GRANT + r"(?:{name})" + VERSION),
-    (2, r"spdx licen[cs]e identifier (?:{name})(?:" + VERSION + r")?"),
+    (2, LISTED + r" (?:{name})(?:" + VERSION + r")?"),
     (3, r"licen[cs]ed under " + GRANT + r"(?:{name})"),
     (4, r"(?:released|distributed|available|published|provided|covered) (?:for use )?under " + GRANT + r"(?:{name})"),
 ]
@@ -176,7 +193,7 @@ RULES = [
     *(rule(i, label, keyword, form.replace("{name}", name)) for i, (_, form) in enumerate(FORMS) for label, keyword, name in LICENSES),
     *(rule(i, label, keyword, form.replace("{name}", name)) for i, form in SHORT_FORMS for label, keyword, name in SHORT_NAMES),
     rule(5, "apache", "apache", r"apache (?:v(?:ersion)? ?)?(?P<version>[12] [01])"),
-    *(rule(BODY_STRENGTH, *body) for body in BODIES),
+    *(rule(BODY_STRENGTH, *known) for known in (*BODIES, *MARKS)),
 ]
 KEYWORDS = sorted({k for rule in RULES for k in rule.keywords})
 PLACES = [(phrase.encode(), words_pattern(phrase), label) for phrase, label in PHRASES.items()]
