@@ -8,7 +8,8 @@ from falling below zero, which would reward fitting noise.
 
 Features are the presence of words and of word beginnings.  Training uses a
 sample of bounded size (``MAX_POSITIVES``, ``MAX_UNLABELLED``), taken by hash,
-so it does not depend on order or source; every text is scored whole.
+so it does not depend on order or source; every text is scored whole.  Spark
+counts the sample's features, and only those the classifier uses are collected.
 
 A fifth of all documents, by the CRC-32 of ``doc_id``, is held out: neither
 their labels nor their texts are used in training.  A null text counts as
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.tables import map_texts
+from dockwise.llm.tables import map_texts, written
 from dockwise.llm.wordhash import PLAIN, chunks, words_of
 from dockwise.session import table_path
 
@@ -82,25 +83,23 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Model:
-    """Train on feature sets by the non-negative positive-unlabelled risk."""
-    size = 1 << FEATURE_BITS
-    if not positives or not unlabelled:
-        return Model(np.zeros(size), float(np.log(prior / (1 - prior))))
-    in_pos = np.bincount(np.concatenate(positives), minlength=size)
-    in_unl = np.bincount(np.concatenate(unlabelled), minlength=size)
-    share, base = in_pos / len(positives), (in_unl + 1) / (len(unlabelled) + 1)
+def told_features(in_pos: np.ndarray, in_unl: np.ndarray, positives: int, unlabelled: int) -> np.ndarray:
+    """The features that tell most, from the numbers of confirmed and unlabelled texts that have each."""
+    share, base = in_pos / positives, (in_unl + 1) / (unlabelled + 1)
     # What a feature tells: how much more often toxic texts have it than texts at large.
-    spread = np.sqrt(base / len(positives))  # what chance alone makes of the share
+    spread = np.sqrt(base / positives)  # what chance alone makes of the share
     sure = (in_pos >= MIN_TEXTS) & (share > 2 * base) & (share - base > CERTAINTY * spread)
     told = np.where(sure, share * np.log(np.maximum(share, 1e-12) / base), 0)
     chosen = np.argsort(-told, kind="stable")[:KEPT_FEATURES]
-    chosen = chosen[told[chosen] > 0]
-    place = np.full(size, -1)
-    place[chosen] = np.arange(len(chosen))
+    return chosen[told[chosen] > 0]
 
-    rows = [place[x] for x in (*positives, *unlabelled)]
-    rows = [r[r >= 0] for r in rows]
+
+def fit(positives: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.ndarray, prior: float) -> Model:
+    """Train on sets of ``chosen`` features, given by their places there, by the non-negative positive-unlabelled risk."""
+    size = 1 << FEATURE_BITS
+    if not positives or not unlabelled:
+        return Model(np.zeros(size), float(np.log(prior / (1 - prior))))
+    rows = [*positives, *unlabelled]
     text, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
     known = len(positives)
     weights, first, second = np.zeros((3, len(chosen) + 1))  # the last one is the bias
@@ -124,32 +123,69 @@ def fit(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
     return Model(table, float(weights[-1]))
 
 
+def first_ids(rows: DataFrame, code: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows of ``doc_id`` with the smallest codes.
+
+    Codes spread evenly, so about twice as many rows lie below a known bound,
+    and only those are ordered.  If repeated ids leave too few there, all are.
+    """
+    total = rows.count()
+    below = rows.where(code < int(2 * limit / total * 2**64) - 2**63) if total > 2 * limit else rows
+    if total > 2 * limit and below.count() < limit:
+        below = rows
+    return below.orderBy(code, "doc_id").limit(limit)
+
+
+def places_of(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's chosen features, by their places in ``chosen``."""
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    for batch in batches:
+        sets = [place[t.values.to_numpy()] for t in batch.column(2)]
+        yield batch.set_column(2, "features", pa.array([x[x >= 0] for x in sets], pa.list_(pa.int32())))
+
+
 def train(documents: DataFrame, labels: DataFrame) -> Model:
     """The classifier, from training rows only."""
     known = labels.where(~held_out())
     prior = known.select(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
+    prior = min(max(PRIOR if prior is None else prior, 0.01), 0.5)
+    confirmed = known.where("toxic = 1").select("doc_id").distinct()
     ids = documents.sparkSession.createDataFrame(
-        known.where("toxic = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_POSITIVES)
+        first_ids(confirmed, F.xxhash64("doc_id"), MAX_POSITIVES)
         .selectExpr("doc_id AS id", "true AS confirmed", "false AS unlabelled")
         .union(
-            documents.where(~held_out()).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(MAX_UNLABELLED)
+            first_ids(documents.where(~held_out()).select("doc_id"), F.xxhash64("doc_id", F.lit(1)), MAX_UNLABELLED)
             .selectExpr("doc_id AS id", "false AS confirmed", "true AS unlabelled")
         )
         .groupBy("id").agg(F.max("confirmed").alias("confirmed"), F.max("unlabelled").alias("unlabelled"))
         .collect(),
         f"id {dict(documents.dtypes)['doc_id']}, confirmed boolean, unlabelled boolean",
     )
-    sample = (
+    schema = "confirmed boolean, unlabelled boolean, features array<int>"
+    sample = written(
         documents.select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(F.broadcast(ids), F.expr("doc_id = id"))  # MAX_POSITIVES + MAX_UNLABELLED rows at most
         .select("confirmed", "unlabelled", "text")
-        .transform(map_texts, feature_sets, "confirmed boolean, unlabelled boolean, features array<int>")
+        .transform(map_texts, feature_sets, schema),
+        "toxicity-sample",
+    )
+    texts = sample.selectExpr("count_if(confirmed)", "count_if(unlabelled)").first()
+    if not all(texts):
+        return fit([], [], np.zeros(0, int), prior)
+    counts = (  # 2 ** FEATURE_BITS rows at most
+        sample.selectExpr("confirmed", "unlabelled", "explode(features) AS feature")
+        .groupBy("feature")
+        .agg(F.expr("count_if(confirmed) AS in_pos"), F.expr("count_if(unlabelled) AS in_unl"))
+        .where(F.col("in_pos") >= MIN_TEXTS)
         .toArrow()
     )
-    sets = sample.column("features").combine_chunks()
-    sets = np.split(sets.values.to_numpy(), sets.offsets.to_numpy()[1:-1]) if len(sets) else []
-    chosen = ([x for x, own in zip(sets, sample.column(c).to_pylist()) if own] for c in ("confirmed", "unlabelled"))
-    return fit(*chosen, prior=min(max(PRIOR if prior is None else prior, 0.01), 0.5))
+    have = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    have[:, counts["feature"].to_numpy()] = [counts["in_pos"].to_numpy(), counts["in_unl"].to_numpy()]
+    chosen = told_features(*have, *texts)
+    used = sample.mapInArrow(partial(places_of, chosen=chosen), schema).toArrow().to_pydict()
+    sets = [np.array(x, np.int64) for x in used["features"]]
+    return fit(*([x for x, own in zip(sets, used[c]) if own] for c in ("confirmed", "unlabelled")), chosen, prior)
 
 
 def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
