@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from dockwise.sources.csv import _READ_OPTIONS, CsvHeaderError
 from dockwise.sources.schemas import SNAPSHOT_SCHEMA
 
+# One trip per line, so that Spark can split a large file.  Whole lines are parsed, as only then is half a
+# record, left by a line break inside a value, known by its missing columns.
+_LINE_OPTIONS = _READ_OPTIONS | {"multiLine": "false", "columnPruning": "false"}
+
 # Column of an export file, and the column and type it becomes.
 TRIP_COLUMNS = {
     "user_type": "user_type INT",
@@ -29,13 +33,14 @@ def read_trip_exports(spark: SparkSession, path: str) -> DataFrame:
 
     Only the first line of each file is read to learn its columns.  Files with
     the same header are then read together.  A file that lacks a needed column
-    raises ``CsvHeaderError``.  The files have no trip record ids, so
+    raises ``CsvHeaderError``, and a record that is not one whole line fails the
+    read.  The files have no trip record ids, so
     ``trip_oid`` is null.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
     alike: dict[tuple[str, ...], list[str]] = {}
     for (file,) in files.toLocalIterator():  # one per month and export part
-        header = tuple(spark.read.options(**_READ_OPTIONS).csv(file).columns)
+        header = tuple(spark.read.options(**_LINE_OPTIONS).csv(file).columns)
         missing = [c for c in TRIP_COLUMNS if c not in header]
         if missing:
             raise CsvHeaderError(f"{file} lacks {', '.join(missing)}")
@@ -44,7 +49,7 @@ def read_trip_exports(spark: SparkSession, path: str) -> DataFrame:
     trips = spark.createDataFrame([], "trip_oid STRING, " + ", ".join(TRIP_COLUMNS.values()))
     for header, own in alike.items():
         names = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        rows = spark.read.options(**_READ_OPTIONS).schema(names).csv(own)
+        rows = spark.read.options(**_LINE_OPTIONS).schema(names).csv(own)
         trips = trips.unionByName(rows.selectExpr("CAST(NULL AS STRING) AS trip_oid", *casts))
     return trips
 

@@ -30,6 +30,30 @@ def test_trip_file_without_a_needed_column_is_rejected(spark, tmp_path):
         read_trip_exports(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("note", ["first", "last"])
+def test_line_break_inside_a_value_fails_the_read(spark, tmp_path, note):
+    names = ["user_type", "idplug_station", "idunplug_station", "unplug_hourTime", "travel_time", "ageRange"]
+    values = ["1", "20", "10", "2019-03-01 08:00:00", "300", "4"]
+    place = 0 if note == "first" else len(names)
+    names.insert(place, "note")
+    values.insert(place, '"one\ntwo"')
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(values) + "\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_trip_exports(spark, str(tmp_path)).select("user_type").collect()
+
+
+def test_large_trip_file_is_split(spark, tmp_path):
+    header = "user_type,idplug_station,idunplug_station,unplug_hourTime,travel_time,ageRange\n"
+    (tmp_path / "a.csv").write_text(header + "1,20,10,2019-03-01 08:00:00,300,4\n" * 50_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = read_trip_exports(spark, str(tmp_path))
+        assert found.count() == 50_000 and found.selectExpr("spark_partition_id() AS p").distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_station_feed_takes_the_newest_document(spark, tmp_path):
     (tmp_path / "feed.json").write_text(
         '{"stations": [{"id": 1, "name": "Sol \\"A\\" ", "latitude": "40.4", "longitude": "x"}], "_id": "2019-05-01T10:00:00.5"}\n'
